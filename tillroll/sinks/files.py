@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 COMMIT_OPTIONS = {
     "mapreduce.fileoutputcommitter.algorithm.version": "1",
@@ -27,16 +28,25 @@ def overwrite(writer: DataFrameWriter) -> DataFrameWriter:
 
 
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str],
-                          sep: str = ";", header: bool = True) -> None:
+                          sep: str = ";", header: bool = True, writers: int | None = None) -> None:
     """Write ``df`` as delimited text with a header, one folder per partition value.
 
     The partition columns move into folder names, so the files hold only the
     other columns.  Null and empty values both land in the default partition
-    folder and read back as null.  Rows are not reshuffled: when ``df`` comes
-    out of an aggregation on the partition columns, each value already lives
-    in one task and so gets one file.
+    folder and read back as null.
+
+    With ``writers``, rows are first spread over that many tasks by a hash of
+    the partition columns: every value then lives in exactly one task (one
+    file per folder) and the folders are created by ``writers`` tasks in
+    parallel.  Without it a small aggregated input may be coalesced into a
+    single task that creates every folder in turn, which is slow when there
+    are many values and each file creation costs a round trip to storage.
+    The hash is taken explicitly (``xxhash64``) because a plain repartition
+    on the columns matches an upstream aggregation's partitioning, which
+    Spark then treats as redundant and lets adaptive execution coalesce.
     """
-    writer = overwrite(df.write).partitionBy(*partition_by).option("sep", sep).option("header", header)
+    out = df.repartition(writers, F.xxhash64(*partition_by)) if writers else df
+    writer = overwrite(out.write).partitionBy(*partition_by).option("sep", sep).option("header", header)
     writer.csv(path)
 
 
