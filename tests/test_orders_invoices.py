@@ -116,3 +116,34 @@ def test_client_totals_use_invoice_table(spark, invoice_data):
     inv, lines = invoice_data
     got = {r["clientName"]: (r["line_count"], r["revenue"], r["taxes"]) for r in invoice_client_taxes(lines, inv).collect()}
     assert got == {"Acme": (2, 2.4, 42.0), "acme ": (1, None, None), None: (1, -2.0, -35.0)}
+
+
+def test_line_numbers_across_blocks(spark):
+    from tillroll.plans.orders import LINE_NUMBER_BLOCK
+    counts = [LINE_NUMBER_BLOCK - 1, LINE_NUMBER_BLOCK, LINE_NUMBER_BLOCK + 1, 2 * LINE_NUMBER_BLOCK + 5, 1, 0, -3, None]
+    rows = [(i, 1, 0, None, "c", "s", "z", "p", 1.0, n, 1) for i, n in enumerate(counts)]
+    got = expected_order_line_numbers(spark.createDataFrame(rows, schemas.ORDER_HEADER))
+    per_order = {r["OrderId"]: (r["n"], r["lo"], r["hi"]) for r in
+                 got.groupBy("OrderId").agg(F.count("*").alias("n"), F.min("OrderLine").alias("lo"),
+                                            F.max("OrderLine").alias("hi")).collect()}
+    for i, n in enumerate(counts):
+        if n is None or n < 1:
+            assert i not in per_order
+        else:
+            assert per_order[i] == (n, 1, n)
+    assert got.where(F.col("OrderId") == 3).select("OrderLine").distinct().count() == 2 * LINE_NUMBER_BLOCK + 5
+
+
+def test_line_numbers_of_a_huge_count_stream(spark):
+    rows = [(1, 1, 0, None, "c", "s", "z", "p", 1.0, 2147483647, 1)]
+    got = expected_order_line_numbers(spark.createDataFrame(rows, schemas.ORDER_HEADER))
+    sample = [r["OrderLine"] for r in got.limit(3).collect()]
+    assert len(set(sample)) == 3 and all(1 <= v <= 2147483647 for v in sample)
+
+
+def test_line_numbers_of_a_large_count_are_complete(spark):
+    rows = [(1, 1, 0, None, "c", "s", "z", "p", 1.0, 3_000_000, 1), (2, 1, 0, None, "c", "s", "z", "p", 1.0, 2, 1)]
+    got = expected_order_line_numbers(spark.createDataFrame(rows, schemas.ORDER_HEADER))
+    stats = got.groupBy("OrderId").agg(F.count("*").alias("n"), F.countDistinct("OrderLine").alias("d"),
+                                       F.min("OrderLine").alias("lo"), F.max("OrderLine").alias("hi"))
+    assert sorted(tuple(r) for r in stats.collect()) == [(1, 3_000_000, 3_000_000, 1, 3_000_000), (2, 2, 2, 1, 2)]

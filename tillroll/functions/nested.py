@@ -51,6 +51,9 @@ def format_label(value: Column, template: str = "%s mapped") -> Column:
     return F.format_string(template, value)
 
 
-def inclusive_range(lo: Column, hi: Column) -> Column:
-    """Integers ``lo..hi`` inclusive; empty (never descending) when ``hi < lo`` or null."""
-    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+def inclusive_range(lo: Column, hi: Column, element_type: str = "int") -> Column:
+    """Integers ``lo..hi`` inclusive; empty (never descending) when ``hi < lo`` or either is null.
+
+    ``element_type`` names the type of ``lo`` and ``hi`` (``int`` or ``bigint``).
+    """
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast(f"array<{element_type}>"))
