@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.rounding import round_money
 from tillroll.operators.order_totals import LINE_COUNT, totals_by_order_keys
 from tillroll.sources import tables
+from tillroll.sources.jdbc import read_jdbc_query
 
 # The flagship report as Spark SQL over session views ``order_lines`` and
 # ``orders``: revenue per city, rounded after summing.
@@ -169,6 +170,19 @@ def state_city_order_value(orders: DataFrame) -> DataFrame:
     )
 
 
+def state_city_order_value_from_database(spark: SparkSession, url: str, table: str = "orders",
+                                         user: str | None = None, password: str | None = None,
+                                         driver: str | None = None) -> DataFrame:
+    """The same order value per state and city, evaluated by the database holding ``table``.
+
+    Only one row per (state, city) crosses the network.  The per-order
+    rounding follows the database's ``ROUND``.  Credentials come from the
+    caller and are never stored.
+    """
+    query = STATE_CITY_ORDER_VALUE_DB_SQL.format(table=table)
+    return read_jdbc_query(spark, url, query, user=user, password=password, driver=driver)
+
+
 def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order rows whose recorded line count, units or total disagree with their lines.
 

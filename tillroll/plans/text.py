@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.tokens import has_i, mapped_tokens, matching_tokens, token_at, tokens
 from tillroll.sinks.actions import run_on_each_row
 from tillroll.sources import tables
+from tillroll.sources.text import read_lines
 
 # Word kept by the token-matching report unless another is given.
 DEFAULT_MATCH_WORD = "bel"
@@ -63,6 +64,11 @@ SELECT file_name, line_no, list_filter(tokens, lambda x: x = 'bel') AS matches F
 """
 
 
+def token_count_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """``token_count`` over plain text files at ``path``, one line per row."""
+    return text_token_count(read_lines(spark, path))
+
+
 def text_tokens(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, pos, value``: one row per token with its 0-based place."""
     return lines.select(
