@@ -97,9 +97,10 @@ def token_regex_groups(lines: DataFrame) -> DataFrame:
     ever leaves its task.  Groups with no tokens are left out.
     """
     line_tokens = tokens(F.col("value"))
+    present = F.col("value").isNotNull()
     per_line = lines.select(
-        F.coalesce(F.size(F.filter(line_tokens, has_i)), F.lit(0)).alias("with_i"),
-        F.coalesce(F.size(line_tokens), F.lit(0)).alias("all_tokens"),
+        F.when(present, F.size(F.filter(line_tokens, has_i))).alias("with_i"),
+        F.when(present, F.size(line_tokens)).alias("all_tokens"),
     )
     totals = per_line.agg(
         F.coalesce(F.sum("with_i"), F.lit(0)).cast("bigint").alias("with_i"),
