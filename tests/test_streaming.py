@@ -41,7 +41,7 @@ def _raw(spark, names):
 def test_restarts_resume_exactly(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     order_text = spark.createDataFrame([("orders.txt", i + 1, v) for i, v in enumerate(ORDERS)], schemas.RAW_LINES)
-    orders = prepare_orders(spark, order_text, f"{scratch}/orders")
+    orders = prepare_orders(spark, order_text, f"{scratch}/orders", "stream_test_orders")
     assert read_city_revenue(spark, out).count() == 0
 
     names = sorted(DROPS)
@@ -57,3 +57,13 @@ def test_restarts_resume_exactly(spark, scratch):
     final = read_city_revenue(spark, out).collect()
     assert_same_rows(final, city_revenue_from_files(_raw(spark, names), order_text).collect(), "after restart")
     assert {r["City"]: r["TotalPrice"] for r in final} == {"Paris": 15.01, "Lyon": 11.01, None: 2.5}
+
+
+def test_prepared_orders_are_read_in_place(spark, scratch):
+    order_text = spark.createDataFrame([("orders.txt", i + 1, v) for i, v in enumerate(ORDERS)], schemas.RAW_LINES)
+    orders = prepare_orders(spark, order_text, f"{scratch}/orders", "stream_test_bucketed", buckets=4)
+    lines = spark.createDataFrame([(1, 10.0), (3, 2.0)], "OrderId bigint, TotalPrice double").repartition(3)
+    joined = lines.join(orders.hint("merge"), "OrderId")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -31,11 +31,22 @@ RESULT_SCHEMA = "City string, TotalPrice double"
 DEFAULT_FILES_PER_BATCH = 100
 
 
-def prepare_orders(spark: SparkSession, order_text: DataFrame, path: str) -> DataFrame:
-    """Parse raw order files once and store ``OrderId, City`` as Parquet for the stream to join."""
+def prepare_orders(spark: SparkSession, order_text: DataFrame, path: str, table: str,
+                   buckets: int | None = None) -> DataFrame:
+    """Parse raw order files once into ``OrderId, City``, stored as a table bucketed by ``OrderId``.
+
+    Every micro-batch joins its new lines to this table.  Bucketing it by
+    the join key into as many buckets as the session's shuffle partitions
+    means a micro-batch shuffles only its own lines; the orders, which grow
+    with the whole history, are read in place and never reshuffled.
+    ``table`` names the catalog table (stored at ``path``).
+    """
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parsed = parse_lines(order_text, schemas.ORDER_HEADER, keep_position=False)
-    overwrite(parsed.select("OrderId", "City").where(F.col("OrderId").isNotNull()).write).parquet(path)
-    return spark.read.parquet(path)
+    orders = parsed.select("OrderId", "City").where(F.col("OrderId").isNotNull())
+    (overwrite(orders.write).bucketBy(count, "OrderId").sortBy("OrderId")
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
 
 
 def city_totals_stream(spark: SparkSession, landing_dir: str, orders: DataFrame,
