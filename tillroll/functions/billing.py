@@ -26,11 +26,6 @@ def invoice_taxes(amount: Column, rate: float = INVOICE_TAX_RATE) -> Column:
     return round_half_up(F.lit(rate) * amount)
 
 
-def invoice_record(invoice: Column) -> Column:
-    """The invoice struct as stored; nothing is parsed or trimmed."""
-    return invoice
-
-
 def billing_product(line_invoice: Column, product_id: Column, quantity: Column, unit_price: Column) -> Column:
     """An invoice line as a record that carries its invoice again."""
     return F.struct(

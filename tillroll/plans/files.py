@@ -19,7 +19,7 @@ from tillroll.session import new_work_dir
 from tillroll.sinks.files import overwrite
 from tillroll.sinks.warehouse import DEFAULT_DATABASE, load_order_tables
 from tillroll.sources import tables
-from tillroll.sources.delimited import judge_lines, parse_lines
+from tillroll.sources.delimited import check_lines, parse_lines
 
 VALID = "valid"
 REJECTED = "rejected"
@@ -89,17 +89,17 @@ def scan_to_table(spark: SparkSession, lines: DataFrame, schema: T.StructType, p
 def validate_to_tables(spark: SparkSession, lines: DataFrame, schema: T.StructType, path: str) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed valid rows and a quarantine with reasons.
 
-    One job judges every record line once and writes a single dataset
+    One job checks every record line once and writes a single dataset
     partitioned by outcome: ``<path>/outcome=valid`` holds typed rows and
     ``<path>/outcome=rejected`` holds the rejected lines with ``reason`` and
     the raw ``value``.  Each line lands in exactly one of the two, and both
     appear together when the job commits.  Returns ``(valid, quarantine)``.
     """
-    judged = judge_lines(lines, schema).withColumn(
+    checked = check_lines(lines, schema).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
     )
     columns = [f.name for f in schema.fields]
-    stored = judged.select(
+    stored = checked.select(
         "file_name", "line_no",
         *[F.when(F.col("outcome") == VALID, F.col(c)).alias(c) for c in columns],
         "reason",

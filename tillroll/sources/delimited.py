@@ -14,7 +14,7 @@ Field rules, applied with native expressions only:
 - strings: as written, less enclosing double quotes.
 
 Parsing turns a missing, empty or bad field into null and leaves the other
-fields alone.  Validation judges the same rules strictly: a record is valid
+fields alone.  Validation applies the same rules strictly: a record is valid
 only with exactly as many fields as the schema and every field present and
 well formed; otherwise its reason is ``field_count`` or ``bad_<column>`` for
 the first failing column in file order.
@@ -98,7 +98,7 @@ def rejection_reason(value: Column, schema: T.StructType) -> Column:
     return F.when(F.size(fields) != F.lit(len(schema.fields)), F.lit("field_count")).otherwise(first_bad)
 
 
-def judge_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Every record line with its typed fields, ``reason`` (null when valid) and raw ``value``."""
     records = lines.where(is_record_line(F.col("line_no"), F.col("value")))
     return records.select(
