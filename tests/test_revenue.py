@@ -127,3 +127,28 @@ def test_city_bill_totals_law(spark, lines, orders):
             assert r["TotalBill"] is None
             continue
         assert abs(r["TotalBill"] - (1.175 * r["TotalPrice"] - r["PromoAmount"])) <= 0.5 * r["line_count"] + 0.01
+
+
+def test_hot_order_id_on_both_sides(spark):
+    # One OrderId holds a third of the order rows (copies and restatements) and a third of the lines.
+    orders_rows = [_order(7, "HOT" if i % 5 else "RESTATED") for i in range(300)]
+    orders_rows += [_order(100 + i, f"C{i % 13}") for i in range(600)]
+    lines_rows = [_line(7, 1.25, line=i) for i in range(400)]
+    lines_rows += [_line(100 + (i % 600), float(i % 17), line=i) for i in range(800)]
+    lines = spark.createDataFrame(lines_rows, schemas.ORDER_LINE).repartition(7)
+    orders = spark.createDataFrame(orders_rows, schemas.ORDER_HEADER).repartition(5)
+
+    expected: dict = {}
+    line_sum: dict = {}
+    for ln in lines_rows:
+        line_sum.setdefault(ln[1], []).append(ln[7])
+    for od in orders_rows:
+        for price in line_sum.get(od[0], []):
+            expected[od[4]] = expected.get(od[4], 0.0) + price
+    got = {r["City"]: r["TotalPrice"] for r in city_revenue(lines, orders).collect()}
+    assert got == {k: round(v, 2) for k, v in expected.items()}
+
+    plan = city_revenue(lines, orders)._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join Inner")
+    below = plan[join_at:]
+    assert below.count("Aggregate [OrderId") >= 2

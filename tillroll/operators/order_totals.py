@@ -2,20 +2,25 @@
 
 Lines join their orders on ``OrderId`` as an inner equi-join: null and
 unmatched ids drop, and a line whose ``OrderId`` sits on k order rows counts
-k times.  A group's total is therefore the sum, over the group's order rows,
-of the lines of each row's ``OrderId``.
+k times.  A group's total is therefore
 
-That identity gives the plan used here, which holds up at scale:
+    sum over (OrderId, keys) of  rows(OrderId, keys) * lines(OrderId)
+
+where ``rows`` counts the order rows of that id carrying those key values
+and ``lines`` is the total of the lines of that id.  That identity gives the
+plan used here, which holds up at scale:
 
 1. aggregate the lines per ``OrderId`` (map-side partial aggregation, then a
-   shuffle on ``OrderId``), which shrinks the largest table to one row per
-   order and removes any skew from an ``OrderId`` with many lines;
-2. join that to the order rows on ``OrderId``; the aggregate is already
-   hash-partitioned on the key, so only the order side moves, and adaptive
-   execution may broadcast a side whose measured size is small or split a
-   skewed partition;
-3. aggregate by the requested keys with partial aggregation, so a hot city,
-   customer or campaign costs one partial row per task.
+   shuffle on ``OrderId``): the largest table shrinks to one row per order
+   and an ``OrderId`` with many lines cannot skew the join;
+2. aggregate the order rows per ``(OrderId, keys)`` the same way: repeated
+   or restated order rows collapse before they move, so an ``OrderId``
+   holding a large share of order rows cannot skew the join either;
+3. join the two on ``OrderId`` (each side now has about one row per order;
+   adaptive execution may broadcast a side whose measured size is small);
+4. aggregate by the keys with partial aggregation, weighting each order's
+   line totals by its row count, so a hot city, customer or campaign costs
+   one partial row per task.
 
 Sums skip nulls and are null when no value remains, exactly as a single
 ``SUM`` over the joined lines would be.
@@ -29,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_COUNT = "line_count"
+ORDER_ROWS = "order_rows"
 
 
 def totals_per_order(lines: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -55,10 +61,16 @@ def totals_by_order_keys(
     keys form one group each, as in SQL ``GROUP BY``.
     """
     per_order = totals_per_order(lines, measures)
-    joined = per_order.join(orders.select("OrderId", *keys), on="OrderId", how="inner")
+    order_rows = (
+        orders.where(F.col("OrderId").isNotNull())
+        .groupBy("OrderId", *keys)
+        .agg(F.count(F.lit(1)).alias(ORDER_ROWS))
+    )
+    joined = per_order.join(order_rows, on="OrderId", how="inner")
+    weight = F.col(ORDER_ROWS)
     return joined.groupBy(*keys).agg(
-        F.sum(LINE_COUNT).alias(LINE_COUNT),
-        *[F.sum(name).alias(name) for name in measures],
+        F.sum(F.col(LINE_COUNT) * weight).alias(LINE_COUNT),
+        *[F.sum(F.col(name) * weight).alias(name) for name in measures],
     )
 
 
