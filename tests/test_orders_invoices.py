@@ -119,7 +119,7 @@ def test_client_totals_use_invoice_table(spark, invoice_data):
 
 
 def test_line_numbers_across_blocks(spark):
-    from tillroll.plans.orders import LINE_NUMBER_BLOCK
+    from tillroll.operators.expand import REPEAT_BLOCK as LINE_NUMBER_BLOCK
     counts = [LINE_NUMBER_BLOCK - 1, LINE_NUMBER_BLOCK, LINE_NUMBER_BLOCK + 1, 2 * LINE_NUMBER_BLOCK + 5, 1, 0, -3, None]
     rows = [(i, 1, 0, None, "c", "s", "z", "p", 1.0, n, 1) for i, n in enumerate(counts)]
     got = expected_order_line_numbers(spark.createDataFrame(rows, schemas.ORDER_HEADER))

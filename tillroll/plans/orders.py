@@ -13,11 +13,11 @@ from tillroll.functions.nested import (
     address_map,
     flatten_values,
     format_label,
-    inclusive_range,
     lookup,
     place_lists,
     suffix_from,
 )
+from tillroll.operators.expand import repeat_rows
 from tillroll.sources import tables
 
 DEFAULT_SUFFIX_START = 3
@@ -53,38 +53,15 @@ def city_count_if(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count_if(F.col("City") == F.col("City")).alias("city_count"))
 
 
-# Most orders need few line numbers; counts above this size are generated in
-# blocks of this size.
-LINE_NUMBER_BLOCK = 4096
-
-
 def expected_order_line_numbers(orders: DataFrame) -> DataFrame:
     """``OrderId, OrderLine`` for each line number 1..NumOrderLines of each order row.
 
-    A generator hands all rows made from one input row downstream at once,
-    so one order row must never expand into an unbounded number of rows in a
-    single step.  Orders needing at most ``LINE_NUMBER_BLOCK`` numbers expand
-    directly, with no shuffle.  Larger (rare, possibly corrupt) counts first
-    expand into blocks, which are spread over tasks by ``(OrderId, block)``,
-    and each block then expands into at most ``LINE_NUMBER_BLOCK`` numbers;
-    a huge count is thereby split across the cluster instead of one task.
+    Expansion goes through :func:`tillroll.operators.expand.repeat_rows`, so
+    a huge (possibly corrupt) recorded count is generated in bounded blocks
+    spread over tasks.
     """
-    count = F.col("NumOrderLines")
-    direct = orders.where(count <= F.lit(LINE_NUMBER_BLOCK)).select(
-        "OrderId", F.explode(inclusive_range(F.lit(1), count)).alias("OrderLine")
-    )
-    wide = count.cast("bigint")
-    last_block = F.floor((wide - F.lit(1)) / F.lit(LINE_NUMBER_BLOCK))
-    blocks = orders.where(count > F.lit(LINE_NUMBER_BLOCK)).select(
-        "OrderId",
-        wide.alias("line_count"),
-        F.explode(inclusive_range(F.lit(0).cast("bigint"), last_block, "bigint")).alias("block"),
-    )
-    spread = blocks.repartition(int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")), "OrderId", "block")
-    first = F.col("block") * F.lit(LINE_NUMBER_BLOCK) + F.lit(1)
-    last = F.least(F.col("line_count"), (F.col("block") + F.lit(1)) * F.lit(LINE_NUMBER_BLOCK))
-    blocked = spread.select("OrderId", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("OrderLine"))
-    return direct.unionByName(blocked)
+    numbered = repeat_rows(orders.select("OrderId", "NumOrderLines"), F.col("NumOrderLines"), "OrderLine")
+    return numbered.select("OrderId", F.col("OrderLine").cast("int").alias("OrderLine"))
 
 
 def order_summary_struct(orders: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.rounding import round_money
+from tillroll.operators.expand import repeat_rows
 from tillroll.operators.order_totals import LINE_COUNT, totals_by_order_keys
 from tillroll.sources import tables
 from tillroll.sources.jdbc import read_jdbc_query
@@ -187,8 +188,10 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order rows whose recorded line count, units or total disagree with their lines.
 
     Found values are 0 for an order without lines; a null recorded value
-    always disagrees.  Lines are aggregated per ``OrderId`` before the join,
-    so the join sees one row per order on the line side.
+    always disagrees.  Both sides are collapsed before the join: lines to one
+    row per ``OrderId``, order rows to one row per distinct recorded row with
+    its number of copies.  Copies of one order row therefore cannot skew the
+    join; disagreeing rows are expanded back to their copies at the end.
     """
     found = (
         lines.where(F.col("OrderId").isNotNull())
@@ -199,7 +202,13 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
             round_money(F.sum("TotalPrice")).alias("total_found"),
         )
     )
-    joined = orders.where(F.col("OrderId").isNotNull()).join(found, on="OrderId", how="left")
+    recorded = ["OrderId", "NumOrderLines", "NumUnits", "TotalPrice"]
+    distinct_rows = (
+        orders.where(F.col("OrderId").isNotNull())
+        .groupBy(*recorded)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    joined = distinct_rows.join(found, on="OrderId", how="left")
     lines_found = F.coalesce(F.col("lines_found"), F.lit(0).cast("bigint"))
     units_found = F.coalesce(F.col("units_found"), F.lit(0).cast("bigint"))
     total_found = F.coalesce(F.col("total_found"), F.lit(0.0))
@@ -208,7 +217,7 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
         | ~F.col("NumUnits").eqNullSafe(units_found)
         | ~F.col("TotalPrice").eqNullSafe(total_found)
     )
-    return joined.where(differs).select(
+    disagreeing = joined.where(differs).select(
         "OrderId",
         "NumOrderLines",
         lines_found.alias("lines_found"),
@@ -216,7 +225,9 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
         units_found.alias("units_found"),
         "TotalPrice",
         total_found.alias("total_found"),
+        "copies",
     )
+    return repeat_rows(disagreeing, F.col("copies"), "copy").drop("copies", "copy")
 
 
 def run_city_revenue(spark: SparkSession, root: str) -> DataFrame:
