@@ -33,6 +33,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.expand import repeat_rows
+
 LINE_COUNT = "line_count"
 ORDER_ROWS = "order_rows"
 
@@ -75,5 +77,18 @@ def totals_by_order_keys(
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame, order_columns: Sequence[str]) -> DataFrame:
-    """Every (line, order row) pair with equal non-null ``OrderId``, ``OrderId`` once."""
-    return lines.join(orders.select("OrderId", *order_columns), on="OrderId", how="inner")
+    """Every (line, order row) pair with equal non-null ``OrderId``, ``OrderId`` once.
+
+    Order rows are first collapsed to one row per ``(OrderId, columns)`` with
+    their number of copies, so copies of an order row never pile up in one
+    join task; each joined line is then repeated once per copy (see
+    :func:`tillroll.operators.expand.repeat_rows`), which gives exactly the
+    pairs of the plain join.
+    """
+    order_rows = (
+        orders.where(F.col("OrderId").isNotNull())
+        .groupBy("OrderId", *order_columns)
+        .agg(F.count(F.lit(1)).alias(ORDER_ROWS))
+    )
+    joined = lines.join(order_rows, on="OrderId", how="inner")
+    return repeat_rows(joined, F.col(ORDER_ROWS), "_copy").drop(ORDER_ROWS, "_copy")

@@ -28,22 +28,30 @@ from tillroll.sinks.files import overwrite
 from tillroll.sources.delimited import parse_lines
 
 RESULT_SCHEMA = "City string, TotalPrice double"
+ORDER_ROWS = "order_rows"
 DEFAULT_FILES_PER_BATCH = 100
 
 
 def prepare_orders(spark: SparkSession, order_text: DataFrame, path: str, table: str,
                    buckets: int | None = None) -> DataFrame:
-    """Parse raw order files once into ``OrderId, City``, stored as a table bucketed by ``OrderId``.
-
-    Every micro-batch joins its new lines to this table.  Bucketing it by
-    the join key into as many buckets as the session's shuffle partitions
-    means a micro-batch shuffles only its own lines; the orders, which grow
-    with the whole history, are read in place and never reshuffled.
-    ``table`` names the catalog table (stored at ``path``).
+    """Parse raw order files once into ``OrderId, City, order_rows``, bucketed by ``OrderId``.
+
+    Every micro-batch joins its new lines to this table.  Order rows are
+    collapsed to one row per ``(OrderId, City)`` with their number of copies,
+    so copied order rows never pile up in one join task; line totals are
+    weighted by that count.  Bucketing by the join key into as many buckets
+    as the session's shuffle partitions means a micro-batch shuffles only its
+    own lines; the orders, which grow with the whole history, are read in
+    place and never reshuffled.  ``table`` names the catalog table (stored at
+    ``path``).
     """
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parsed = parse_lines(order_text, schemas.ORDER_HEADER, keep_position=False)
-    orders = parsed.select("OrderId", "City").where(F.col("OrderId").isNotNull())
+    orders = (
+        parsed.where(F.col("OrderId").isNotNull())
+        .groupBy("OrderId", "City")
+        .agg(F.count(F.lit(1)).alias(ORDER_ROWS))
+    )
     (overwrite(orders.write).bucketBy(count, "OrderId").sortBy("OrderId")
      .option("path", path).saveAsTable(table))
     return spark.table(table)
@@ -58,8 +66,8 @@ def city_totals_stream(spark: SparkSession, landing_dir: str, orders: DataFrame,
         .parquet(landing_dir)
     )
     lines = parse_lines(raw, schemas.ORDER_LINE, keep_position=False)
-    joined = lines.join(orders.select("OrderId", "City"), on="OrderId", how="inner")
-    return joined.groupBy("City").agg(F.sum("TotalPrice").alias("TotalPrice"))
+    joined = lines.join(orders.select("OrderId", "City", ORDER_ROWS), on="OrderId", how="inner")
+    return joined.groupBy("City").agg(F.sum(F.col("TotalPrice") * F.col(ORDER_ROWS)).alias("TotalPrice"))
 
 
 def start_city_revenue(spark: SparkSession, landing_dir: str, orders: DataFrame, output_dir: str,
