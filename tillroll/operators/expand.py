@@ -22,6 +22,14 @@ _COUNT = "_repeat_count"
 _BLOCK = "_repeat_block"
 
 
+def _cores(df: DataFrame) -> int:
+    """Task slots of the cluster: the spread that keeps every core busy."""
+    try:
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def repeat_rows(df: DataFrame, count: Column, index: str, block: int = REPEAT_BLOCK) -> DataFrame:
     """Each row of ``df`` repeated ``count`` times, numbered 1..count in column ``index`` (bigint).
 
@@ -37,8 +45,7 @@ def repeat_rows(df: DataFrame, count: Column, index: str, block: int = REPEAT_BL
     blocks = counted.where(F.col(_COUNT) > F.lit(block)).select(
         *columns, _COUNT, F.explode(inclusive_range(F.lit(0).cast("bigint"), last_block, "bigint")).alias(_BLOCK)
     )
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = blocks.repartition(partitions, *[F.col(c) for c in blocks.columns])
+    spread = blocks.repartition(_cores(df), *[F.col(c) for c in blocks.columns])
     first = F.col(_BLOCK) * F.lit(block) + F.lit(1)
     last = F.least(F.col(_COUNT), (F.col(_BLOCK) + F.lit(1)) * F.lit(block))
     blocked = spread.select(*columns, F.explode(F.sequence(first, last)).alias(index))
