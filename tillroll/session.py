@@ -8,7 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
@@ -64,3 +68,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(spark: SparkSession, calls: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions as concurrent jobs; return their results in order.
+
+    Useful when each action alone leaves the cluster partly idle, for
+    example writes limited to a few files.  Submitting threads inherit the
+    caller's job group, tags and properties, so cancelling the caller's jobs
+    cancels these too.  Every call finishes before the first failure, if
+    any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(calls))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+    return [future.result() for future in futures]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
+from tillroll.session import run_together
 from tillroll.sources.delimited import parse_lines
 
 DEFAULT_DATABASE = "retail"
@@ -43,14 +44,21 @@ def load_order_tables(spark: SparkSession, order_line_text: DataFrame, order_tex
     """Create the order tables if absent, overwrite them from raw files, report row counts.
 
     Returns ``table_name, row_count`` for ``order_lines`` and ``orders``, as
-    read from the loaded tables.  Loading twice leaves the same tables.
+    read from the loaded tables.  The two loads are independent and run as
+    concurrent jobs.  Loading twice leaves the same tables.
     """
     ensure_database(spark, database, location)
     sources = {"order_lines": order_line_text, "orders": order_text}
-    counts = []
-    for name, schema in WAREHOUSE_TABLES.items():
-        qualified = create_table(spark, database, name, schema)
-        load_overwrite(parse_lines(sources[name], schema, keep_position=False), qualified)
-        counts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    qualified = {name: create_table(spark, database, name, schema) for name, schema in WAREHOUSE_TABLES.items()}
+
+    def loader(name: str):
+        return lambda: load_overwrite(parse_lines(sources[name], WAREHOUSE_TABLES[name], keep_position=False),
+                                      qualified[name])
+
+    run_together(spark, [loader(name) for name in WAREHOUSE_TABLES])
+    counts = [
+        spark.table(qualified[name]).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in WAREHOUSE_TABLES
+    ]
     return counts[0].unionByName(counts[1])
