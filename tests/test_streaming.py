@@ -67,3 +67,10 @@ def test_prepared_orders_are_read_in_place(spark, scratch):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_one_file_per_bucket(spark, scratch):
+    order_text = spark.createDataFrame([("orders.txt", i + 1, v) for i, v in enumerate(ORDERS)], schemas.RAW_LINES)
+    prepare_orders(spark, order_text.repartition(3), f"{scratch}/bucketed", "stream_test_files", buckets=5)
+    files = [f for f in os.listdir(f"{scratch}/bucketed") if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 5
