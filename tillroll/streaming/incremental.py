@@ -81,6 +81,11 @@ def start_city_revenue(spark: SparkSession, landing_dir: str, orders: DataFrame,
     With ``available_now`` the query takes every file present at start, in
     batches of ``files_per_batch``, and then stops; otherwise it polls for new
     files every ``processing_time``.
+
+    The session's ``spark.sql.shuffle.partitions`` at the first start fixes
+    the stream's partition count for the life of the checkpoint; size it to
+    the state (one row per city) and the cluster, and give the orders table
+    (see :func:`prepare_orders`) the same number of buckets.
     """
     totals = city_totals_stream(spark, landing_dir, orders, files_per_batch)
 
