@@ -3,9 +3,21 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_over
-from tillroll.plans import files, invoices, orders, pricing, revenue, text
+from tillroll.plans import basics, files, invoices, orders, pricing, revenue, text
 
 CASES = {
+    "order_cities": (basics.run_order_cities, basics.ORDER_CITIES_SQL),
+    "unit_prices": (basics.run_unit_prices, basics.UNIT_PRICES_SQL),
+    "order_line_labels": (basics.run_order_line_labels, basics.ORDER_LINE_LABELS_SQL),
+    "line_amounts": (basics.run_line_amounts, basics.LINE_AMOUNTS_SQL),
+    "line_promo": (basics.run_line_promo, basics.LINE_PROMO_SQL),
+    "bulk_lines": (basics.run_bulk_lines, basics.BULK_LINES_SQL),
+    "key_day_lines": (basics.run_key_day_lines, basics.KEY_DAY_LINES_SQL),
+    "middle_tier_lines": (basics.run_middle_tier_lines, basics.MIDDLE_TIER_LINES_SQL),
+    "rounded_prices": (basics.run_rounded_prices, basics.ROUNDED_PRICES_SQL),
+    "ship_days": (basics.run_ship_days, basics.SHIP_DAYS_SQL),
+    "lines_with_city": (basics.run_lines_with_city, basics.LINES_WITH_CITY_SQL),
+    "order_line_count": (basics.run_order_line_count, basics.ORDER_LINE_COUNT_SQL),
     "city_revenue": (revenue.run_city_revenue, revenue.CITY_REVENUE_SQL),
     "city_revenue_sql": (revenue.run_city_revenue_sql, revenue.CITY_REVENUE_SQL),
     "state_city_revenue": (revenue.run_state_city_revenue, revenue.STATE_CITY_REVENUE_SQL),

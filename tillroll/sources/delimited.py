@@ -110,19 +110,18 @@ def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE",
+             date_format: str | None = None) -> DataFrame:
     """Read tab-delimited files with one header line each and a fixed schema.
 
     Columns bind by position and the header names are ignored.  In the
-    default permissive mode a bad cell becomes null.  This uses Spark's CSV
-    reader; for the stricter field rules above, read the files as line
-    records and use :func:`parse_lines`.
+    default permissive mode a bad cell becomes null.  Without ``date_format``
+    Spark's default date parsing applies, which also accepts a date followed
+    by a time (``2019-01-04 00:00:00``).  This uses Spark's CSV reader; for
+    the stricter field rules above, read the files as line records and use
+    :func:`parse_lines`.
     """
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", "true")
-        .option("mode", mode)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    reader = spark.read.schema(schema).option("sep", "\t").option("header", "true").option("mode", mode)
+    if date_format:
+        reader = reader.option("dateFormat", date_format)
+    return reader.csv(path)
