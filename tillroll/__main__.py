@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import exports, files, invoices, orders, pricing, revenue, text
+from tillroll.plans import basics, exports, files, invoices, orders, pricing, revenue, text
 from tillroll.session import build_session
 from tillroll.sinks.files import overwrite
 
@@ -60,6 +60,18 @@ REPORTS = {
     "invoice_billing": invoices.run_invoice_billing,
     "invoice_order_records": invoices.run_invoice_order_records,
     "invoice_client_taxes": invoices.run_invoice_client_taxes,
+    "order_cities": basics.run_order_cities,
+    "unit_prices": basics.run_unit_prices,
+    "order_line_labels": basics.run_order_line_labels,
+    "line_amounts": basics.run_line_amounts,
+    "line_promo": basics.run_line_promo,
+    "bulk_lines": basics.run_bulk_lines,
+    "key_day_lines": basics.run_key_day_lines,
+    "middle_tier_lines": basics.run_middle_tier_lines,
+    "rounded_prices": basics.run_rounded_prices,
+    "ship_days": basics.run_ship_days,
+    "lines_with_city": basics.run_lines_with_city,
+    "order_line_count": basics.run_order_line_count,
 }
 
 
