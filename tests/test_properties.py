@@ -51,3 +51,52 @@ def test_taxes_match_brute_force(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, a double")
     got = {r["i"]: r["t"] for r in df.select("i", invoice_taxes(F.col("a")).alias("t")).collect()}
     assert [got[i] for i in range(len(values))] == [round_ties_up(17.5 * v) for v in values]
+
+
+def parse_like_the_rules(text, kind):
+    """Python statement of the raw-field rules, for comparison with the Spark parser."""
+    import datetime
+    import re
+    if text is None:
+        return None
+    if kind in ("int", "bigint"):
+        if not re.fullmatch(r"[+-]?[0-9]+", text):
+            return None
+        value = int(text)
+        bound = 2**31 if kind == "int" else 2**63
+        return value if -bound <= value < bound else None
+    if kind == "double":
+        return float(text) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text) else None
+    if kind == "date":
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?", text):
+            return None
+        try:
+            return datetime.date(int(text[0:4]), int(text[5:7]), int(text[8:10]))
+        except ValueError:
+            return None
+    if len(text) >= 2 and text[0] == '"' and text[-1] == '"':
+        text = text[1:-1]
+    return text or None
+
+
+field_text = st.one_of(
+    st.text(alphabet="0123456789+-. :/$,aN\"", max_size=12),
+    st.integers(min_value=-(2**64), max_value=2**64).map(str),
+    st.dates(min_value=__import__("datetime").date(1, 1, 1)).map(lambda d: f"{d.year:04d}-{d.month:02d}-{d.day:02d}"),
+    st.sampled_from(["2020-02-30", "2020-02-29 00:00:00", "2019-13-01", "12.50", "12,50", "-3.0", "\"\"", "\" a \""]),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(field_text, min_size=1, max_size=40))
+def test_field_parsing_matches_the_rules(spark, texts):
+    from pyspark.sql import types as T
+
+    from tillroll.sources.delimited import parse_field
+    kinds = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(),
+             "string": T.StringType()}
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(texts)], "i int, v string")
+    got = df.select("i", *[parse_field(F.col("v"), t).alias(k) for k, t in kinds.items()]).collect()
+    for row in got:
+        for kind in kinds:
+            assert row[kind] == parse_like_the_rules(texts[row["i"]], kind), (texts[row["i"]], kind)

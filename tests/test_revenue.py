@@ -116,6 +116,11 @@ def test_filtered_totals_match_filtered_lines(spark):
     orders = spark.createDataFrame([_order(1, "A"), _order(2, "B"), _order(2, "B")], schemas.ORDER_HEADER)
     totals = {r["City"]: r["TotalPrice"] for r in filtered_city_totals(lines, orders).collect()}
     assert totals == {"A": 10.0, "B": 10.0}
+    tiny = spark.createDataFrame([_line(3, 0.004, units=3, ship=datetime.date(2020, 1, 15))] * 2, schemas.ORDER_LINE)
+    tiny_orders = spark.createDataFrame([_order(3, "T")], schemas.ORDER_HEADER)
+    # Each line rounds to 0.00 before summing here, while city revenue rounds the sum (0.008) to 0.01.
+    assert filtered_city_totals(tiny, tiny_orders).first()["TotalPrice"] == 0.0
+    assert city_revenue(tiny, tiny_orders).first()["TotalPrice"] == 0.01
     listed = filtered_lines_with_city(lines, orders).collect()
     assert len(listed) == 3
     assert listed[0]["OrderLine"] == "1"
