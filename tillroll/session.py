@@ -53,13 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and job output.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint folder).  Only when neither is set, as in a local test run,
-    a fresh temporary folder is made and registered as the checkpoint folder.
+    checkpoint folder).  Only when neither is set and Spark runs in local
+    mode, as in tests, a fresh temporary folder is made and registered as
+    the checkpoint folder; on a cluster an unset folder is an error, since a
+    machine-local folder would not be visible to other executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         base = tempfile.mkdtemp(prefix="tillroll-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
