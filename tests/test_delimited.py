@@ -103,3 +103,16 @@ def test_read_tsv_files(spark, scratch):
     rows = sorted(df.collect(), key=lambda r: r.OrderLine)
     assert [r.OrderLine for r in rows] == [1, 2]
     assert rows[0].TotalPrice == 7.5
+
+
+def test_every_record_line_lands_once(spark, scratch, data_root):
+    from tillroll.sources import tables
+    for raw, schema in [(tables.order_line_text(spark, f"{data_root}/sf0.01"), schemas.ORDER_LINE),
+                        (tables.order_text(spark, f"{data_root}/sf0.01"), schemas.ORDER_HEADER)]:
+        valid, quarantine = validate_to_tables(spark, raw, schema, f"{scratch}/{len(schema.fields)}")
+        kept = {(r[0], r[1]) for r in valid.select("file_name", "line_no").collect()}
+        rejected = {(r[0], r[1]) for r in quarantine.select("file_name", "line_no").collect()}
+        records = {(r[0], r[1]) for r in parse_lines(raw, schema).select("file_name", "line_no").collect()}
+        assert not kept & rejected
+        assert kept | rejected == records
+        assert valid.count() == len(kept) and quarantine.count() == len(rejected)

@@ -55,6 +55,8 @@ CASES = {
     "order_line_file_validation": (files.run_order_line_file_validation, files.ORDER_LINE_FILE_VALIDATION_SQL),
     "order_file_validation": (files.run_order_file_validation, files.ORDER_FILE_VALIDATION_SQL),
     "city_revenue_from_files": (files.run_city_revenue_from_files, files.CITY_REVENUE_FROM_FILES_SQL),
+    "order_line_file_valid_rows": (files.run_order_line_file_valid_rows, files.ORDER_LINE_FILE_VALID_ROWS_SQL),
+    "order_file_valid_rows": (files.run_order_file_valid_rows, files.ORDER_FILE_VALID_ROWS_SQL),
     "warehouse_table_load": (files.run_warehouse_table_load, files.WAREHOUSE_TABLE_LOAD_SQL),
 }
 

@@ -37,6 +37,8 @@ REPORTS = {
     "orders_tsv_scan": files.run_orders_tsv_scan,
     "order_line_file_validation": files.run_order_line_file_validation,
     "order_file_validation": files.run_order_file_validation,
+    "order_line_file_valid_rows": files.run_order_line_file_valid_rows,
+    "order_file_valid_rows": files.run_order_file_valid_rows,
     "city_revenue_from_files": files.run_city_revenue_from_files,
     "warehouse_table_load": files.run_warehouse_table_load,
     "export_datasets": exports.run_export_datasets,
