@@ -50,3 +50,11 @@ def test_city_revenue_aggregates_lines_before_the_join(spark, data_root):
 def test_filters_reach_the_scan(spark, data_root):
     plan = _plan(pricing.run_filtered_city_totals(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(NumUnits), GreaterThan(NumUnits,2)" in plan
+
+
+@pytest.mark.parametrize("name", ["filtered_lines_with_city", "order_line_reconciliation"])
+def test_copies_are_collapsed_before_the_join(spark, data_root, name):
+    plan = PLANS[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join "):]
+    assert "Aggregate [OrderId" in below_join
+    assert "Generate explode" in plan

@@ -157,3 +157,10 @@ def test_hot_order_id_on_both_sides(spark):
     join_at = plan.index("Join Inner")
     below = plan[join_at:]
     assert below.count("Aggregate [OrderId") >= 2
+
+
+def test_order_value_half_even_option(spark):
+    rows = [_order(1, "A", total=2.5, units=1), _order(2, "A", total=3.5, units=1)]
+    df = spark.createDataFrame(rows, schemas.ORDER_HEADER)
+    assert state_city_order_value(df).first()["totalValue"] == 7.0
+    assert state_city_order_value(df, half_even=True).first()["totalValue"] == 6.0

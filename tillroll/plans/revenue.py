@@ -159,13 +159,16 @@ def product_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def state_city_order_value(orders: DataFrame) -> DataFrame:
+def state_city_order_value(orders: DataFrame, half_even: bool = False) -> DataFrame:
     """``state, city, totalValue``: per order ``round(NumUnits * TotalPrice)``, summed.
 
     The product multiplies a recorded order total by its units again; rows
-    with a null factor are skipped.
+    with a null factor are skipped.  Rounding is half away from zero; with
+    ``half_even`` ties go to the even neighbour instead, as some databases
+    round.
     """
-    value = round_money(F.col("NumUnits") * F.col("TotalPrice"), 0)
+    product = F.col("NumUnits") * F.col("TotalPrice")
+    value = F.bround(product, 0) if half_even else round_money(product, 0)
     return orders.groupBy(F.col("State").alias("state"), F.col("City").alias("city")).agg(
         F.sum(value).alias("totalValue")
     )
