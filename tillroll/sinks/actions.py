@@ -8,10 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 
-def _ignore(_row: Any) -> None:
-    return None
-
-
 def run_on_each_row(df: DataFrame, action: Callable[[Any], None] | None = None) -> int:
     """Apply ``action`` to every row of ``df`` inside the executors; return the rows visited.
 
@@ -19,7 +15,9 @@ def run_on_each_row(df: DataFrame, action: Callable[[Any], None] | None = None)
     The visit count is an accumulator updated inside an action, which Spark
     applies exactly once per successful task even when tasks are retried.
     """
-    act = action or _ignore
+    # A local function travels to the executors by value, so the default
+    # needs nothing importable there.
+    act = action if action is not None else (lambda _row: None)
     visited = df.sparkSession.sparkContext.accumulator(0)
 
     def visit_partition(rows) -> None:
