@@ -83,7 +83,8 @@ field_text = st.one_of(
     st.text(alphabet="0123456789+-. :/$,aN\"", max_size=12),
     st.integers(min_value=-(2**64), max_value=2**64).map(str),
     st.dates(min_value=__import__("datetime").date(1, 1, 1)).map(lambda d: f"{d.year:04d}-{d.month:02d}-{d.day:02d}"),
-    st.sampled_from(["2020-02-30", "2020-02-29 00:00:00", "2019-13-01", "12.50", "12,50", "-3.0", "\"\"", "\" a \""]),
+    st.sampled_from(["2020-02-30", "2020-02-29 00:00:00", "2019-13-01", "12.50", "12,50", "-3.0", "\"\"", "\" a \"",
+                     "12.5\r", "7\n", "2020-01-01\r", " 12", "12 "]),
 )
 
 
