@@ -101,3 +101,43 @@ def test_field_parsing_matches_the_rules(spark, texts):
     for row in got:
         for kind in kinds:
             assert row[kind] == parse_like_the_rules(texts[row["i"]], kind), (texts[row["i"]], kind)
+
+
+order_ids = st.one_of(st.none(), st.integers(min_value=1, max_value=6))
+prices = st.one_of(st.none(), st.integers(min_value=-40, max_value=4000).map(lambda q: q / 4))
+line_rows = st.lists(st.tuples(order_ids, prices, st.one_of(st.none(), st.integers(-3, 9))), max_size=30)
+header_rows = st.lists(st.tuples(order_ids, st.sampled_from([None, "", "A", "b", "A "]),
+                                 st.one_of(st.none(), st.integers(0, 2))), max_size=15)
+
+
+@settings(max_examples=12, deadline=None)
+@given(line_rows, header_rows)
+def test_revenue_plans_match_a_nested_loop_join(spark, lines_in, headers_in):
+    from tillroll import schemas
+    from tillroll.plans.basics import lines_with_city
+    from tillroll.plans.revenue import campaign_revenue, city_revenue, order_line_reconciliation
+
+    lines = spark.createDataFrame([(1, o, 1, None, None, None, u, p) for o, p, u in lines_in], schemas.ORDER_LINE)
+    orders = spark.createDataFrame([(o, 1, c, None, city, "S", "z", "p", None, None, None)
+                                    for o, city, c in headers_in], schemas.ORDER_HEADER)
+
+    pairs = [(ln, hd) for ln in lines_in for hd in headers_in if ln[0] is not None and ln[0] == hd[0]]
+    expected_city: dict = {}
+    for ln, hd in pairs:
+        total = expected_city.setdefault(hd[1], None)
+        if ln[1] is not None:
+            expected_city[hd[1]] = (total or 0.0) + ln[1]
+    got_city = {r["City"]: r["TotalPrice"] for r in city_revenue(lines, orders).collect()}
+    assert got_city == expected_city
+
+    expected_campaign: dict = {}
+    for ln, hd in pairs:
+        expected_campaign[hd[2]] = expected_campaign.get(hd[2], 0) + 1
+    got_campaign = {r["CampaignId"]: r["line_count"] for r in campaign_revenue(lines, orders).collect()}
+    assert got_campaign == expected_campaign
+
+    assert lines_with_city(lines, orders).count() == len(pairs)
+
+    reconciled = order_line_reconciliation(orders, lines).collect()
+    expected_rows = sum(1 for hd in headers_in if hd[0] is not None)
+    assert len(reconciled) == expected_rows
