@@ -116,3 +116,10 @@ def test_every_record_line_lands_once(spark, scratch, data_root):
         assert not kept & rejected
         assert kept | rejected == records
         assert valid.count() == len(kept) and quarantine.count() == len(rejected)
+
+
+def test_validation_restores_writer_setting(spark, scratch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, "0")
+    validate_to_tables(spark, _raw(spark, "l.txt", LINE_FILE), schemas.ORDER_LINE, f"{scratch}/w")
+    assert spark.conf.get(key, "0") == before

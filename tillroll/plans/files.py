@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.plans.revenue import city_revenue
 from tillroll.session import new_work_dir
-from tillroll.sinks.files import overwrite
+from tillroll.sinks.files import concurrent_writers, overwrite
 from tillroll.sinks.warehouse import DEFAULT_DATABASE, load_order_tables
 from tillroll.sources import tables
 from tillroll.sources.delimited import check_lines, parse_lines
@@ -116,7 +116,8 @@ def validate_to_tables(spark: SparkSession, lines: DataFrame, schema: T.StructTy
         F.when(F.col("outcome") == REJECTED, F.col("value")).alias("value"),
         "outcome",
     )
-    overwrite(stored.write).partitionBy("outcome").parquet(path)
+    with concurrent_writers(spark, 2):
+        overwrite(stored.write).partitionBy("outcome").parquet(path)
     dataset = spark.read.schema(stored.schema).parquet(path)
     valid = dataset.where(F.col("outcome") == VALID).select("file_name", "line_no", *columns)
     quarantine = dataset.where(F.col("outcome") == REJECTED).select("file_name", "line_no", "reason", "value")

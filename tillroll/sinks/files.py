@@ -11,9 +11,10 @@ removes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_OPTIONS = {
@@ -22,6 +23,29 @@ COMMIT_OPTIONS = {
 }
 
 
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def concurrent_writers(spark: SparkSession, writers: int) -> Iterator[None]:
+    """Let each write task keep up to ``writers`` partition files open at once.
+
+    A partitioned write otherwise sorts every task's rows by the partition
+    columns first, so that it writes one file at a time.  When a task only
+    ever sees a few partition values, keeping their files open avoids that
+    sort.  The session's setting is restored afterwards.
+    """
+    previous = spark.conf.get(CONCURRENT_WRITERS, "0")
+    if int(previous) >= writers:
+        yield
+        return
+    spark.conf.set(CONCURRENT_WRITERS, str(writers))
+    try:
+        yield
+    finally:
+        spark.conf.set(CONCURRENT_WRITERS, previous)
+
+
 def overwrite(writer: DataFrameWriter) -> DataFrameWriter:
     """Configure ``writer`` to replace its whole target atomically at job commit."""
     return writer.mode("overwrite").options(**COMMIT_OPTIONS)
