@@ -55,8 +55,7 @@ def prepare_orders(spark: SparkSession, order_text: DataFrame, path: str, table:
     # Hash-partitioning on OrderId into the bucket count puts each bucket in
     # one task, so every bucket is written as a single file.
     by_bucket = orders.repartition(count, "OrderId")
-    (overwrite(by_bucket.write).bucketBy(count, "OrderId").sortBy("OrderId")
-     .option("path", path).saveAsTable(table))
+    overwrite(by_bucket.write).bucketBy(count, "OrderId").option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
