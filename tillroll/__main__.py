@@ -78,6 +78,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one report named on the command line; return the exit status."""
     parser = argparse.ArgumentParser(prog="python -m tillroll", description=__doc__.splitlines()[0])
     parser.add_argument("report", help="report name, or 'list'")
     parser.add_argument("root", nargs="?", help="folder holding the tables")
