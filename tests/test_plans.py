@@ -58,3 +58,22 @@ def test_copies_are_collapsed_before_the_join(spark, data_root, name):
     below_join = plan[plan.index("Join "):]
     assert "Aggregate [OrderId" in below_join
     assert "Generate explode" in plan
+
+
+def _all_runners():
+    import inspect
+
+    from tillroll.plans import basics, exports, files, invoices, orders, pricing, revenue, text
+    found = {}
+    for module in (basics, exports, files, invoices, orders, pricing, revenue, text):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("run_") and fn.__module__ == module.__name__:
+                found[f"{module.__name__.rsplit('.', 1)[-1]}.{name}"] = fn
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(_all_runners()))
+def test_every_report_stays_in_the_jvm(spark, data_root, name):
+    plan = _plan(_all_runners()[name](spark, f"{data_root}/sf0.001"))
+    for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+        assert node not in plan, f"{name} uses {node}"
