@@ -9,6 +9,8 @@ from tillroll.sources.delimited import parse_lines, read_tsv
 LINE_HEADER = "OrderLine\tOrderId\tProductId\tShipDate\tBillDate\tUnitPrice\tNumUnits\tTotalPrice"
 ORDER_HEADER = "orderid\tcustomerid\tcampaignid\torderdate\tcity\tstate\tzipcode\tpaymenttype\ttotalprice\tnumorderlines\tnumunits"
 
+# Made up for the test: raw files with deliberately corrupted fields, short and long rows,
+# blank lines and a repeated header.
 LINE_FILE = [
     LINE_HEADER,
     "1\t10\t100\t2020-01-15\t2020-01-16\t2.50\t3\t7.5",

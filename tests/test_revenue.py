@@ -23,6 +23,7 @@ def _order(order_id, city, state="S", campaign=0, total=None, n_lines=None, unit
     return (order_id, 1, campaign, None, city, state, "01234", "CARD", total, n_lines, units)
 
 
+# Made-up order lines and orders with null, missing and repeated keys.
 @pytest.fixture()
 def lines(spark):
     rows = [

@@ -13,6 +13,7 @@ from tillroll.streaming.incremental import prepare_orders, read_city_revenue, st
 HEADER = "OrderLine\tOrderId\tProductId\tShipDate\tBillDate\tUnitPrice\tNumUnits\tTotalPrice"
 ORDER_HEADER = "OrderId\tCustomerId\tCampaignId\tOrderDate\tCity\tState\tZipCode\tPaymentType\tTotalPrice\tNumOrderLines\tNumUnits"
 
+# Made up for the test: three daily drops, one with a deliberately corrupted line.
 DROPS = {
     "orderline_20200101_000.txt": [HEADER, "1\t1\t5\t2020-01-01\t2020-01-01\t1.0\t1\t10.005", "2\t2\t5\t2020-01-01\t2020-01-01\t1.0\t1\t2.5", ""],
     "orderline_20200102_000.txt": [HEADER, "1\t3\t5\t2020-01-02\t2020-01-02\t1.0\t1\t4.0", "x\t1\tbad\tline"],

@@ -7,6 +7,7 @@ from tillroll.plans.text import row_side_effect_count, text_tokens
 from tillroll.sinks.actions import run_on_each_row
 from tillroll.sinks.warehouse import load_order_tables
 
+# Made up for the test: raw files with a blank line and a deliberately corrupted record.
 LINE_FILE = ["OrderLine\tOrderId\tProductId\tShipDate\tBillDate\tUnitPrice\tNumUnits\tTotalPrice",
              "1\t10\t100\t2020-01-15\t2020-01-16\t2.50\t3\t7.5", "  ", "2\tx\t1\t\t\t\t\t"]
 ORDER_FILE = ["orderid\tcustomerid\tcampaignid\torderdate\tcity\tstate\tzipcode\tpaymenttype\ttotalprice\tnumorderlines\tnumunits",
