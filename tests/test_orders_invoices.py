@@ -82,6 +82,7 @@ def test_ties_toward_positive_infinity(spark):
     assert [r[0] for r in df.select(round_half_up(F.col("x"))).collect()] == [3.0, -2.0, 0.0, 0.0, 1e17]
 
 
+# Made up for the test: invoice numbers, clients and a stale invoice copy.
 @pytest.fixture()
 def invoice_data(spark):
     inv = [("AB0000000001", "20/10/2021", "Acme", 3500.0), ("AB0000000002", None, "acme ", None),
