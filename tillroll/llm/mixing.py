@@ -177,12 +177,12 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as the mix takes its words, to the nearest whole time."""
     times = mix_sources(docs).groupBy("shuffle").agg(
-        F.round(F.sum("taken") / F.max("size")).cast("int").alias("times")
+        F.round(F.try_divide(F.sum("taken"), F.max("size"))).cast("int").alias("times")
     )
     return (
-        docs.withColumn("shuffle", _shuffle_key())
+        docs.select(F.struct("*").alias("row"), _shuffle_key().alias("shuffle"))
         .dropDuplicates(["shuffle"])
         .join(times.filter("times > 0"), "shuffle")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-        .select(docs.columns)
+        .select("row", F.explode(F.sequence(F.lit(1), "times")))
+        .select("row.*")
     )

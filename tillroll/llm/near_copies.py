@@ -54,7 +54,8 @@ def cells(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
     place = np.arange(len(order))
     copy = place - np.maximum.accumulate(np.where(fresh, place, 0))
-    grams[order] = mixed(grams[order] + copy.astype(np.uint64) * BASE)
+    later, copy = order[copy > 0], copy[copy > 0]
+    grams[later] = mixed(grams[later] + copy.astype(np.uint64) * BASE)
     return grams, owner
 
 
@@ -234,9 +235,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` per class, the one with the smallest ``doc_id``, and all null texts."""
     classes = near_copy_classes(docs)
-    firsts = docs.filter("text is not null").withColumn("node", text_node()).join(classes, "node")
-    firsts = firsts.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).dropDuplicates(["class_id"])
-    return firsts.select(docs.columns).unionByName(docs.filter("text is null"))
+    # Whole rows travel as one column, so their names cannot clash.
+    rows = docs.filter("text is not null").select(F.struct("*").alias("row"), text_node().alias("node")).join(classes, "node")
+    firsts = rows.filter(F.col("row.doc_id").eqNullSafe(F.col("class_id"))).dropDuplicates(["class_id"])
+    return firsts.select("row.*").unionByName(docs.filter("text is null"))
 
 
 def run_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -248,15 +248,15 @@ def _row_key() -> Column:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
+    """Every ``row`` of ``docs``, as a struct, with ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
 
     Texts count as UTF-8 and a null one as empty; matches never cross documents.
     Repeated rows (the same id and text) are one document and get the same result.
     Different texts under one id come in the order of a hash.  Null ids come first.
     ``kept`` may end or start inside a character where a repeat does.
     """
-    rows = docs.withColumn("row_key", _row_key())
-    texts = rows.select("row_key", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+    texts = docs.select(_row_key().alias("row_key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("row_key", "text").mapInPandas(_anchor_rows, "row_key long, anchor long, start long, starts long")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     hits = found.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "starts")).alias("hits"))
@@ -270,22 +270,28 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return (
-        rows.join(spans, "row_key", "left").withColumn("cut", cut("text", "spans"))
-        .select(*[rows[c] for c in docs.columns], "cut.*")
+        rows.join(spans, "row_key", "left")
+        .select("row", cut("row.text", "spans").alias("cut")).select("row", "cut.*")
     )
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of all documents without repeated passages."""
     return without_repeats(documents(spark, root).select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from the texts; texts of which nothing is left go."""
+    """``docs`` with repeated passages cut from the texts; texts of which nothing is left go.
+
+    Of a character that a cut divides, nothing stays.
+    """
     cut = without_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.decode("kept", "UTF-8"))
-    return cut.filter("n_removed = 0 or n_removed < n_bytes").withColumns(
-        {"text": text, "n_chars": F.length(text)}
-    ).select(docs.columns)
+    whole_characters = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode(errors="ignore")), "string")
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(whole_characters("kept"))
+    rest = cut.filter("n_removed = 0 or n_removed < n_bytes").select("row", text.alias("rest"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("rest")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("rest").cast(docs.schema["n_chars"].dataType)
+    return rest.select([value.alias(name) for name, value in columns.items()])
