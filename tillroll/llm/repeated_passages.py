@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents
-from tillroll.llm.text_hashes import rolling
+from tillroll.llm.text_hashes import blocks, rolling
 
 SPAN = 100
 ANCHOR = 24
-# A shard's positions and ranks fit in 20 bits each.
-SHARD_BYTES = 1 << 20
+# Small enough for a processor's cache; positions and ranks must fit in 20 bits each.
+SHARD_BYTES = 1 << 18
 PLACES = 1 << 16
 
 
@@ -60,10 +60,11 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.repeat(x, times) for x in (smallest[first] // np.uint64(PLACES), first, count))
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``data`` in the order of the ``depth`` bytes that follow them, equal ones by position.
+def suffix_order(data: np.ndarray, depth: int, room: np.ndarray) -> np.ndarray:
+    """Positions of ``data`` with ``depth`` bytes of room, in the order of those bytes, equal ones by position.
 
-    ``data`` has fewer than 2^20 bytes; past its end come zeros.
+    ``room`` says how many bytes from each position on belong together.  ``data`` has
+    fewer than 2^20 bytes.
     """
     n = len(data)
     padded = np.concatenate([data, np.zeros(5, np.uint8)]).astype(np.int64)
@@ -79,8 +80,8 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     known = 5
     while known < depth:
         step = min(known, depth - known)
-        # Suffixes with a rank of their own are settled.
-        again = np.flatnonzero(np.bincount(rank[:n], minlength=n + 1)[rank[:n]] > 1)
+        # Suffixes with a rank of their own are settled, and short ones are sorted as far as they go.
+        again = np.flatnonzero((np.bincount(rank[:n], minlength=n + 1)[rank[:n]] > 1) & (room >= known + step))
         if not len(again):
             break
         key = np.sort(rank[again] << 40 | rank[again + step] << 20 | again)
@@ -91,7 +92,8 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         start = np.maximum.accumulate(np.where(fresh, place, 0))
         rank[suffix] = group + start - group_start
         known += step
-    return np.sort(rank[:n] << 20 | np.arange(n)) & 0xFFFFF
+    whole = np.flatnonzero(room >= depth)
+    return np.sort(rank[whole] << 20 | whole) & 0xFFFFF
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, enough: int) -> np.ndarray:
@@ -147,11 +149,10 @@ def repeats_in_shard(passages: pd.DataFrame, earlier: _Earlier) -> pd.DataFrame:
     ends = np.cumsum(sizes)
     begins = ends - sizes
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    inside = np.arange(len(data)) - begins[owner]
-    is_start = inside <= sizes[owner] - SPAN
+    room = ends[owner] - np.arange(len(data))
+    is_start = room >= SPAN
 
-    order = suffix_order(data, SPAN)
-    order = order[is_start[order]]
+    order = suffix_order(data, SPAN, room)
     found = np.zeros(len(data), bool)
     # Fewer than SPAN starts follow each other in a passage, so lengths beyond 2 * SPAN tell no more.
     found[order] = common_prefixes(data, order, 2 * SPAN) >= SPAN
@@ -188,13 +189,21 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for row_key, doc_id, text, hits in zip(batch["row_key"], batch["doc_id"], batch["text"], batch["hits"]):
-            data = text.encode()
-            rows = sorted({(h["start"], h["starts"], h["anchor"]) for h in hits})
+        texts = [t.encode() for t in batch["text"]]
+        for first, last in blocks(texts):
+            part = batch.iloc[first:last]
+            # A repeated row brings each of its anchors twice.
+            hits = [
+                np.unique(np.stack([start, starts, anchor]), axis=1)
+                for start, starts, anchor in zip(part["start"], part["starts"], part["anchor"])
+            ]
+            sizes = [h.shape[1] for h in hits]
+            start, starts, anchor = np.concatenate(hits, axis=1)
+            owner = np.repeat(np.arange(first, last), sizes)
             yield pd.DataFrame({
-                "anchor": [a for _, _, a in rows], "doc_id": pd.array([doc_id] * len(rows), "Int64"),
-                "row_key": row_key, "start": [s for s, _, _ in rows],
-                "passage": [data[s : s + n + SPAN - 1] for s, n, _ in rows],
+                "anchor": anchor, "doc_id": part["doc_id"].astype("Int64").repeat(sizes).array,
+                "row_key": np.repeat(part["row_key"].to_numpy(), sizes), "start": start,
+                "passage": [texts[o][s : s + n + SPAN - 1] for o, s, n in zip(owner, start, starts)],
             })
 
 
@@ -224,14 +233,14 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield repeats_in_shard(pd.concat(held, ignore_index=True), earlier)
 
 
-def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _cut(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
     """Texts without the spans, and how much went."""
     rows = []
-    for t, found in zip(text, spans):
+    for t, first_of, last_of in zip(text, firsts, lasts):
         data = t.encode() if t is not None else b""
         kept, at, removed, runs = [], 0, 0, 0
         end = -1
-        for first, last in sorted((s["first"], s["last"]) for s in (found if found is not None else ())):
+        for first, last in sorted(zip(first_of, last_of)) if first_of is not None else ():
             if last <= end:
                 continue
             runs += first > end
@@ -255,12 +264,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Different texts under one id come in the order of a hash.  Null ids come first.
     ``kept`` may end or start inside a character where a repeat does.
     """
-    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
-    texts = docs.select(_row_key().alias("row_key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.select("row_key", "text").mapInPandas(_anchor_rows, "row_key long, anchor long, start long, starts long")
+    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key")).filter("row_key is not null")
+    found = docs.select(_row_key().alias("row_key"), "text").filter(F.octet_length("text") >= SPAN).mapInPandas(
+        _anchor_rows, "row_key long, anchor long, start long, starts long"
+    )
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     hits = found.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "starts")).alias("hits"))
-    passages = texts.join(hits, "row_key").select("row_key", "doc_id", "text", "hits").mapInPandas(
+    passages = rows.join(hits, "row_key").select(
+        "row_key", "row.doc_id", "row.text", "hits.anchor", "hits.start", "hits.starts"
+    ).mapInPandas(
         _passage_rows, "anchor long, doc_id long, row_key long, start long, passage binary"
     )
     spans = (
@@ -271,7 +283,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return (
         rows.join(spans, "row_key", "left")
-        .select("row", cut("row.text", "spans").alias("cut")).select("row", "cut.*")
+        .select("row", cut("row.text", "spans.first", "spans.last").alias("cut")).select("row", "cut.*")
     )
 
 
