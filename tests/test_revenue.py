@@ -1,6 +1,7 @@
 """Joins and totals on hand-made orders with null, missing and repeated keys."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans.pricing import city_bill_totals, filtered_city_totals, filtered_lines_with_city
@@ -165,3 +166,17 @@ def test_order_value_half_even_option(spark):
     df = spark.createDataFrame(rows, schemas.ORDER_HEADER)
     assert state_city_order_value(df).first()["totalValue"] == 7.0
     assert state_city_order_value(df, half_even=True).first()["totalValue"] == 6.0
+
+
+def test_large_totals_are_exact_under_any_partitioning(spark):
+    """Eight million prices that end in .99 add up to the cent."""
+    n = 8_000_000
+    orders = spark.range(1000).select(F.col("id").alias("OrderId"), F.lit("x").alias("City"))
+    expected = round(n * 499.99 + n // 1000 * sum(range(1000)) / 1000 * 1.0, 2)
+    for parts in (2, 7):
+        lines = spark.range(0, n, 1, parts).select(
+            (F.col("id") % 1000).alias("OrderId"), F.lit(1).cast("long").alias("ProductId"), F.lit(1).alias("NumUnits"),
+            (499.99 + (F.col("id") % 1000) / 1000).alias("TotalPrice"),
+        )
+        assert [r["TotalPrice"] for r in city_revenue(lines, orders).collect()] == [expected]
+        assert [r["TotalPrice"] for r in product_revenue(lines).collect()] == [expected]

@@ -1,14 +1,16 @@
 """The incremental city revenue stream: restarts neither lose nor double-count files."""
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tillroll import schemas
 from tillroll.plans.files import city_revenue_from_files
-from tillroll.streaming.incremental import prepare_orders, read_city_revenue, start_city_revenue
+from tillroll.streaming.incremental import city_totals, prepare_orders, read_city_revenue, start_city_revenue
 
 HEADER = "OrderLine\tOrderId\tProductId\tShipDate\tBillDate\tUnitPrice\tNumUnits\tTotalPrice"
 ORDER_HEADER = "OrderId\tCustomerId\tCampaignId\tOrderDate\tCity\tState\tZipCode\tPaymentType\tTotalPrice\tNumOrderLines\tNumUnits"
@@ -60,6 +62,29 @@ def test_restarts_resume_exactly(spark, scratch):
     assert {r["City"]: r["TotalPrice"] for r in final} == {"Paris": 15.01, "Lyon": 11.01, None: 2.5}
 
 
+def test_a_file_dated_long_before_the_others_counts_once(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    order_text = spark.createDataFrame([("orders.txt", i + 1, v) for i, v in enumerate(ORDERS)], schemas.RAW_LINES)
+    orders = prepare_orders(spark, order_text, f"{scratch}/orders", "stream_test_late")
+    names = sorted(DROPS)
+    _land(landing, names[0])
+    start_city_revenue(spark, landing, orders, out, ckpt).awaitTermination()
+    for name, days in [(names[1], 0), (names[2], 365)]:
+        _land(landing, name)
+        then = time.time() - days * 86400
+        os.utime(f"{landing}/{name}.parquet", (then, then))
+    start_city_revenue(spark, landing, orders, out, ckpt).awaitTermination()
+    start_city_revenue(spark, landing, orders, out, ckpt).awaitTermination()
+    assert {r["City"]: r["TotalPrice"] for r in read_city_revenue(spark, out).collect()} == {"Paris": 15.01, "Lyon": 11.01, None: 2.5}
+
+
+def test_lines_are_totalled_per_order_before_the_join(spark):
+    lines = spark.range(10).select(F.col("id").alias("OrderId"), F.lit(1.0).alias("TotalPrice"))
+    orders = spark.range(10).select(F.col("id").alias("OrderId"), F.lit("x").alias("City"), F.lit(1).alias("order_rows"))
+    plan = city_totals(lines, orders)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [OrderId" in plan[plan.index("Join"):]
+
+
 def test_prepared_orders_are_read_in_place(spark, scratch):
     order_text = spark.createDataFrame([("orders.txt", i + 1, v) for i, v in enumerate(ORDERS)], schemas.RAW_LINES)
     orders = prepare_orders(spark, order_text, f"{scratch}/orders", "stream_test_bucketed", buckets=4)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 
 def round_money(col: Column, scale: int = 2) -> Column:
-    """Round half away from zero to ``scale`` decimals; null stays null."""
-    return F.round(col, scale)
+    """Round half away from zero to ``scale`` decimals, as a double; null stays null."""
+    return F.round(col, scale).cast("double")
 
 
 def round_half_up(col: Column) -> Column:

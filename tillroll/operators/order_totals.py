@@ -35,18 +35,26 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.expand import repeat_rows
 
+# Amounts are summed as decimals, so totals are exact and do not depend on partitioning.  An amount or a
+# total too large for its type raises an error.
+AMOUNT = "decimal(27,10)"
 LINE_COUNT = "line_count"
 ORDER_ROWS = "order_rows"
 
 
+def times_rows(total: str, rows: str) -> Column:
+    """An order's total times its number of order rows, with all ten decimals."""
+    return F.col(total).cast(AMOUNT) * F.col(rows).cast("decimal(10,0)")
+
+
 def totals_per_order(lines: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """One row per non-null ``OrderId``: the line count and the sum of each measure."""
+    """One row per non-null ``OrderId``: the line count and the exact sum of each amount."""
     return (
         lines.where(F.col("OrderId").isNotNull())
         .groupBy("OrderId")
         .agg(
             F.count(F.lit(1)).alias(LINE_COUNT),
-            *[F.sum(expr).alias(name) for name, expr in measures.items()],
+            *[F.sum(expr.cast(AMOUNT)).alias(name) for name, expr in measures.items()],
         )
     )
 
@@ -69,10 +77,9 @@ def totals_by_order_keys(
         .agg(F.count(F.lit(1)).alias(ORDER_ROWS))
     )
     joined = per_order.join(order_rows, on="OrderId", how="inner")
-    weight = F.col(ORDER_ROWS)
     return joined.groupBy(*keys).agg(
-        F.sum(F.col(LINE_COUNT) * weight).alias(LINE_COUNT),
-        *[F.sum(F.col(name) * weight).alias(name) for name in measures],
+        F.sum(F.col(LINE_COUNT) * F.col(ORDER_ROWS)).alias(LINE_COUNT),
+        *[F.sum(times_rows(name, ORDER_ROWS)).alias(name) for name in measures],
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.pricing import priced_line_columns, promo_amount, promo_rate, total_bill
 from tillroll.functions.rounding import round_money
-from tillroll.operators.order_totals import LINE_COUNT, lines_with_orders, totals_by_order_keys
+from tillroll.operators.order_totals import AMOUNT, LINE_COUNT, lines_with_orders, totals_by_order_keys
 from tillroll.sources import tables
 
 PRICED_COLUMNS = [
@@ -151,21 +151,22 @@ def city_bill_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
         LINE_COUNT,
         round_money(F.col("TotalPrice")).alias("TotalPrice"),
         round_money(F.col("PromoAmount")).alias("PromoAmount"),
-        F.col("TotalBill"),
+        F.col("TotalBill").cast("double").alias("TotalBill"),
     )
 
 
 def promo_tier_summary(lines: DataFrame) -> DataFrame:
     """``Promo, line_count, TotalPrice, PromoAmount`` per promo rate present."""
     t = F.col("TotalPrice")
+    t_exact = F.col("t").cast(AMOUNT)
     rate = promo_rate(t)
     return (
         lines.select(rate.alias("Promo"), t.alias("t"))
         .groupBy("Promo")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            round_money(F.sum("t")).alias("TotalPrice"),
-            round_money(F.sum(F.col("Promo") * F.col("t"))).alias("PromoAmount"),
+            round_money(F.sum(t_exact)).alias("TotalPrice"),
+            round_money(F.sum((F.col("Promo") * F.col("t")).cast(AMOUNT))).alias("PromoAmount"),
         )
     )
 

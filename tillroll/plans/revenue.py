@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.rounding import round_money
 from tillroll.operators.expand import repeat_rows
-from tillroll.operators.order_totals import LINE_COUNT, totals_by_order_keys
+from tillroll.operators.order_totals import AMOUNT, LINE_COUNT, totals_by_order_keys
 from tillroll.sources import tables
 from tillroll.sources.jdbc import read_jdbc_query
 
-# The flagship report as Spark SQL over session views ``order_lines`` and
-# ``orders``: revenue per city, rounded after summing.
+# City revenue as Spark SQL over session views ``order_lines`` and ``orders``.
+# Both sides shrink to about one row per order before they meet.
 CITY_REVENUE_SPARK_SQL = """
-SELECT orders.City, ROUND(SUM(order_lines.TotalPrice), 2) AS TotalPrice
-FROM orders
-INNER JOIN order_lines ON order_lines.OrderId = orders.OrderId
-GROUP BY orders.City
+WITH line_totals AS (
+  SELECT OrderId, CAST(SUM(CAST(TotalPrice AS DECIMAL(27, 10))) AS DECIMAL(27, 10)) AS amount
+  FROM order_lines WHERE OrderId IS NOT NULL GROUP BY OrderId
+), city_orders AS (
+  SELECT OrderId, City, CAST(COUNT(*) AS DECIMAL(10, 0)) AS copies
+  FROM orders WHERE OrderId IS NOT NULL GROUP BY OrderId, City
+)
+SELECT City, CAST(ROUND(SUM(amount * copies), 2) AS DOUBLE) AS TotalPrice
+FROM city_orders JOIN line_totals USING (OrderId)
+GROUP BY City
 """
 
 # DuckDB statement of city revenue over tables order_line and order_header.
@@ -94,13 +100,13 @@ WHERE h.OrderId IS NOT NULL
        OR h.TotalPrice IS DISTINCT FROM COALESCE(f.t, 0.0))
 """
 
-# Database-side aggregate of order value per state and city, for orders
-# kept in a relational database: each order's units times its recorded
-# total, rounded per order, summed per (state, city).
-STATE_CITY_ORDER_VALUE_DB_SQL = (
-    "SELECT state, city, SUM(ROUND(numunits * totalprice)) AS totalValue "
-    "FROM {table} GROUP BY state, city"
-)
+# The order value per state and city, worked out inside a relational database.
+# Decimals round half away from zero in every database; doubles do not.
+STATE_CITY_ORDER_VALUE_DB_SQL = """
+SELECT state, city, SUM(order_value) AS totalValue
+FROM (SELECT state, city, ROUND(CAST(totalprice * numunits AS DECIMAL(30, 10)), 0) AS order_value FROM {table}) priced
+GROUP BY state, city
+"""
 
 
 def _revenue(lines: DataFrame, orders: DataFrame, keys: list[str], with_count: bool) -> DataFrame:
@@ -155,7 +161,7 @@ def product_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy("ProductId").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("NumUnits").alias("units"),
-        round_money(F.sum("TotalPrice")).alias("TotalPrice"),
+        round_money(F.sum(F.col("TotalPrice").cast(AMOUNT))).alias("TotalPrice"),
     )
 
 
@@ -180,7 +186,7 @@ def state_city_order_value_from_database(spark: SparkSession, url: str, table: s
     """The same order value per state and city, evaluated by the database holding ``table``.
 
     Only one row per (state, city) crosses the network.  The per-order
-    rounding follows the database's ``ROUND``.  Credentials come from the
+    rounding is half away from zero.  Credentials come from the
     caller and are never stored.
     """
     query = STATE_CITY_ORDER_VALUE_DB_SQL.format(table=table)
@@ -202,7 +208,7 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines_found"),
             F.sum("NumUnits").alias("units_found"),
-            round_money(F.sum("TotalPrice")).alias("total_found"),
+            round_money(F.sum(F.col("TotalPrice").cast(AMOUNT))).alias("total_found"),
         )
     )
     recorded = ["OrderId", "NumOrderLines", "NumUnits", "TotalPrice"]

@@ -1,18 +1,19 @@
 """File outputs: partitioned CSV, ORC and Parquet, always replacing the target.
 
-Every writer uses overwrite mode with static partition overwrite, so a rerun
-replaces the whole target, including folders of partitions the new data no
-longer has.  Output is committed by Spark's file output committer
-(algorithm 1): tasks write under ``_temporary`` and files reach their final
-place only when the job commits, so an interrupted run leaves nothing but
-hidden ``_``-prefixed files, which readers skip and the next overwrite
-removes.
+A writer first works out its rows in a hidden folder beside the target.  Only
+when that has succeeded does it replace the target, so failed work leaves the
+earlier output alone.  Replacing moves files one by one; a stop in between
+leaves a folder without ``_SUCCESS``, which :func:`require_complete` refuses,
+and the next run replaces the whole target, including folders of partitions
+that the new data no longer has.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,36 @@ def concurrent_writers(spark: SparkSession, writers: int) -> Iterator[None]:
 
 
 def overwrite(writer: DataFrameWriter) -> DataFrameWriter:
-    """Configure ``writer`` to replace its whole target atomically at job commit."""
+    """Configure ``writer`` to replace its whole target when its job succeeds."""
     return writer.mode("overwrite").options(**COMMIT_OPTIONS)
 
 
+def _file(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system that holds ``path``, and the path for it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Raise an error unless the last write to ``path`` has finished."""
+    system, marker = _file(spark, f"{path.rstrip('/')}/_SUCCESS")
+    if not system.exists(marker):
+        raise FileNotFoundError(f"{path} holds no complete output")
+
+
+@contextmanager
+def worked_out(df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` from a hidden folder beside ``path``, which goes afterwards."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staged = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(staged)
+        yield df.sparkSession.read.schema(df.schema).parquet(staged)
+    finally:
+        system, folder = _file(df.sparkSession, staged)
+        system.delete(folder, True)
+
+
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str],
                           sep: str = ";", header: bool = True, writers: int | None = None) -> None:
     """Write ``df`` as delimited text with a header, one folder per partition value.
@@ -69,18 +96,20 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str],
     on the columns matches an upstream aggregation's partitioning, which
     Spark then treats as redundant and lets adaptive execution coalesce.
     """
-    out = df.repartition(writers, F.xxhash64(*partition_by)) if writers else df
-    writer = overwrite(out.write).partitionBy(*partition_by).option("sep", sep).option("header", header)
-    writer.csv(path)
+    with worked_out(df, path) as rows:
+        out = rows.repartition(writers, F.xxhash64(*partition_by)) if writers else rows
+        overwrite(out.write).partitionBy(*partition_by).option("sep", sep).option("header", header).csv(path)
 
 
 def write_orc(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write ``df`` as ORC; with ``num_files`` the rows are rebalanced into that many files."""
-    out = df.repartition(num_files) if num_files else df
-    overwrite(out.write).orc(path)
+    with worked_out(df, path) as rows:
+        out = rows.repartition(num_files) if num_files else rows
+        overwrite(out.write).orc(path)
 
 
 def write_parquet(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write ``df`` as Parquet; with ``num_files`` the rows are rebalanced into that many files."""
-    out = df.repartition(num_files) if num_files else df
-    overwrite(out.write).parquet(path)
+    with worked_out(df, path) as rows:
+        out = rows.repartition(num_files) if num_files else rows
+        overwrite(out.write).parquet(path)

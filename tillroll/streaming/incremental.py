@@ -4,15 +4,14 @@ Daily order-line drops land in a folder as files of line records
 ``(file_name, line_no, value)``; orders are a static table parsed from the
 raw order files once, beforehand.  A Structured Streaming query reads new
 files as they appear, parses them with the same rules as the batch jobs,
-joins them to the orders and keeps one running sum per city in the
-streaming state store.
+totals them per order, joins the orders and adds one small table of city
+totals per micro-batch, in a folder named after the batch.
 
 Restart safety comes from the checkpoint folder: the file source records
-which files each micro-batch took, the state store keeps the sums, and a
-restarted query resumes after the last committed batch, so no file is lost
-or counted twice.  Each micro-batch publishes the complete, rounded result
-by overwriting the output folder; a batch replayed after a crash simply
-publishes the same result again.
+which files each micro-batch took, and a restarted query resumes after the
+last committed batch.  A batch replayed after a crash replaces its own folder,
+so no file is lost or counted twice.  The result is the sum over the batches;
+amounts are decimals, so it does not depend on how files fell into batches.
 """
 
 from __future__ import annotations
@@ -24,10 +23,15 @@ from pyspark.sql.utils import AnalysisException
 
 from tillroll import schemas
 from tillroll.functions.rounding import round_money
+from tillroll.operators.order_totals import times_rows, totals_per_order
 from tillroll.sinks.files import overwrite
 from tillroll.sources.delimited import parse_lines
 
 RESULT_SCHEMA = "City string, TotalPrice double"
+BATCH_SCHEMA = "City string, TotalPrice decimal(38,10), batch long"
+# Longer than any file can lag behind the newest one.  By default Spark ignores files over seven days
+# older.  The stream therefore remembers the name of every file it has read.
+MAX_FILE_AGE = "36500d"
 ORDER_ROWS = "order_rows"
 DEFAULT_FILES_PER_BATCH = 100
 
@@ -59,17 +63,22 @@ def prepare_orders(spark: SparkSession, order_text: DataFrame, path: str, table:
     return spark.table(table)
 
 
-def city_totals_stream(spark: SparkSession, landing_dir: str, orders: DataFrame,
-                       files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Streaming ``City, TotalPrice`` (unrounded running sums) over files in ``landing_dir``."""
+def arriving_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    """Parsed order lines of the files that arrive in ``landing_dir``, as a stream."""
     raw = (
         spark.readStream.schema(schemas.RAW_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
-    lines = parse_lines(raw, schemas.ORDER_LINE, keep_position=False)
-    joined = lines.join(orders.select("OrderId", "City", ORDER_ROWS), on="OrderId", how="inner")
-    return joined.groupBy("City").agg(F.sum(F.col("TotalPrice") * F.col(ORDER_ROWS)).alias("TotalPrice"))
+    return parse_lines(raw, schemas.ORDER_LINE, keep_position=False)
+
+
+def city_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``City, TotalPrice`` (exact decimals) of ``lines``, totalled per order before they meet the orders."""
+    per_order = totals_per_order(lines, {"TotalPrice": F.col("TotalPrice")})
+    joined = per_order.join(orders.select("OrderId", "City", ORDER_ROWS), on="OrderId", how="inner")
+    return joined.groupBy("City").agg(F.sum(times_rows("TotalPrice", ORDER_ROWS)).cast("decimal(38,10)").alias("TotalPrice"))
 
 
 def start_city_revenue(spark: SparkSession, landing_dir: str, orders: DataFrame, output_dir: str,
@@ -81,22 +90,16 @@ def start_city_revenue(spark: SparkSession, landing_dir: str, orders: DataFrame,
     batches of ``files_per_batch``, and then stops; otherwise it polls for new
     files every ``processing_time``.
 
-    The session's ``spark.sql.shuffle.partitions`` at the first start fixes
-    the stream's partition count for the life of the checkpoint; size it to
-    the state (one row per city) and the cluster, and give the orders table
-    (see :func:`prepare_orders`) the same number of buckets.
+    Give the orders table (see :func:`prepare_orders`) as many buckets as the
+    session has shuffle partitions.
     """
-    totals = city_totals_stream(spark, landing_dir, orders, files_per_batch)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        result = batch.select("City", round_money(F.col("TotalPrice")).alias("TotalPrice"))
-        overwrite(result.write).parquet(output_dir)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # One file per batch appears whole or not at all.
+        overwrite(city_totals(batch, orders).coalesce(1).write).parquet(f"{output_dir}/batch={batch_id}")
 
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    lines = arriving_lines(spark, landing_dir, files_per_batch)
+    writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -105,8 +108,11 @@ def start_city_revenue(spark: SparkSession, landing_dir: str, orders: DataFrame,
 
 
 def read_city_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest published ``City, TotalPrice``; empty before the first batch."""
+    """``City, TotalPrice`` over all batches so far; empty before the first batch."""
     try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(output_dir)
-    except AnalysisException:
+        batches = spark.read.schema(BATCH_SCHEMA).parquet(output_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], RESULT_SCHEMA)
+    return batches.groupBy("City").agg(round_money(F.sum("TotalPrice")).alias("TotalPrice"))
