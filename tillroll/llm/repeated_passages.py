@@ -33,6 +33,8 @@ ANCHOR = 24
 # Small enough for a processor's cache; positions and ranks must fit in 20 bits each.
 SHARD_BYTES = 1 << 18
 PLACES = 1 << 16
+# An anchor's first start and number of starts travel as one number; fewer than this many starts share one.
+PLACE_STARTS = 128
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -183,8 +185,8 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "row_key": np.repeat(batch["row_key"].to_numpy(), [len(f[0]) for f in found]),
             "anchor": np.concatenate([f[0] for f in found]).view(np.int64),
-            "start": np.concatenate([f[1] for f in found]), "starts": np.concatenate([f[2] for f in found]),
-        }) if found else pd.DataFrame({"row_key": [], "anchor": [], "start": [], "starts": []})
+            "place": np.concatenate([f[1] * PLACE_STARTS + f[2] for f in found]),
+        }) if found else pd.DataFrame({"row_key": [], "anchor": [], "place": []})
 
 
 def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,11 +196,11 @@ def _passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = batch.iloc[first:last]
             # A repeated row brings each of its anchors twice.
             hits = [
-                np.unique(np.stack([start, starts, anchor]), axis=1)
-                for start, starts, anchor in zip(part["start"], part["starts"], part["anchor"])
+                np.unique(np.stack([place, anchor]), axis=1) for place, anchor in zip(part["place"], part["anchor"])
             ]
             sizes = [h.shape[1] for h in hits]
-            start, starts, anchor = np.concatenate(hits, axis=1)
+            place, anchor = np.concatenate(hits, axis=1)
+            start, starts = place // PLACE_STARTS, place % PLACE_STARTS
             owner = np.repeat(np.arange(first, last), sizes)
             yield pd.DataFrame({
                 "anchor": anchor, "doc_id": part["doc_id"].astype("Int64").repeat(sizes).array,
@@ -256,6 +258,17 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """``row_key, first, last`` of the whole text of every document whose text an earlier one has."""
+    sizes = docs.filter(F.octet_length("text") >= SPAN).select(
+        F.xxhash64("text").alias("text_key"), F.hash("text").alias("check"),
+        F.struct("doc_id", _row_key().alias("row_key")).alias("place"), F.octet_length("text").cast("long").alias("last"),
+    )
+    earliest = sizes.groupBy("text_key", "check").agg(F.min("place").alias("earliest"))
+    later = sizes.join(earliest, ["text_key", "check"]).filter("place.row_key != earliest.row_key")
+    return later.select("place.row_key", F.lit(0).cast("long").alias("first"), "last").distinct()
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Every ``row`` of ``docs``, as a struct, with ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
 
@@ -266,18 +279,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key")).filter("row_key is not null")
     found = docs.select(_row_key().alias("row_key"), "text").filter(F.octet_length("text") >= SPAN).mapInPandas(
-        _anchor_rows, "row_key long, anchor long, start long, starts long"
+        _anchor_rows, "row_key long, anchor long, place long"
     )
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    hits = found.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "starts")).alias("hits"))
-    passages = rows.join(hits, "row_key").select(
-        "row_key", "row.doc_id", "row.text", "hits.anchor", "hits.start", "hits.starts"
+    hits = found.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "place")).alias("hits"))
+    # A later copy of a whole text repeats from end to end, so its passages need no sorting.
+    copies = _later_copies(docs)
+    passages = rows.join(hits.join(copies, "row_key", "left_anti"), "row_key").select(
+        "row_key", "row.doc_id", "row.text", "hits.anchor", "hits.place"
     ).mapInPandas(
         _passage_rows, "anchor long, doc_id long, row_key long, start long, passage binary"
     )
     spans = (
         passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start")
-        .mapInPandas(_shards, "row_key long, first long, last long")
+        .mapInPandas(_shards, "row_key long, first long, last long").unionByName(copies)
         .groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
