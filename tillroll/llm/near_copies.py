@@ -8,9 +8,11 @@ the earliest dart of each.  Two texts agree in a coordinate with a probability
 equal to their weighted Jaccard similarity.
 
 Texts that share a band of coordinates are candidates.  In each band a text
-meets its neighbours, not everyone, so a group of thousands of copies stays
-linear; links are confirmed exactly and joined into classes, and texts that
-share a band but not a class meet again until no new link appears.
+first meets its neighbour and the band's first text, so a group of thousands of
+copies stays linear; links are confirmed exactly and joined into classes.  Then
+all pairs that share a band but not a class are settled: in small bands each is
+compared, and the texts of large bands are joined on their rarest shingles, of
+which two texts that are similar enough have at least one in common.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SIMILARITY = 0.8
 BANDS = 40
 BAND_ROWS = 6
 NEIGHBOURS = 8
+# Texts with one rare shingle are joined in portions of about this many.
+PORTION = 1000
 
 
 def cells(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,22 +171,84 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _missing_pairs(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Texts that share a band but no class, each with a few neighbours in an order that changes every turn."""
-    classed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = classed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    rows = classed.join(split.filter("low != high").select("band", "n"), "band")
-    piece = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("n") / 10_000).cast("long"))
-    order = Window.partitionBy("band", piece).orderBy(F.xxhash64("node", F.lit(-turn)))
+def _small_band_pairs(classed: DataFrame) -> DataFrame:
+    """All pairs of different classes in bands of up to ``NEIGHBOURS + 1`` texts."""
+    order = Window.partitionBy("band").orderBy("node")
     near = F.array(*[F.lag(F.struct("node", "root"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
     return _downward(
-        rows.withColumn("near", near)
+        classed.filter(F.col("n") <= NEIGHBOURS + 1).withColumn("near", near)
         .select("node", "root", F.explode("near").alias("other"))
         .filter("other is not null and other.root != root")
         .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
     )
 
 
+def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = [t.encode() for t in batch["text"]]
+        for first, last in blocks(texts):
+            cell, owner = cells(texts[first:last])
+            rows = batch.iloc[first:last]
+            size = np.bincount(owner, minlength=last - first)
+            yield pd.DataFrame({
+                "cell": cell.view(np.int64), "node": rows["node"].to_numpy()[owner],
+                "root": rows["root"].to_numpy()[owner], "size": size[owner],
+            })
+
+
+def rare_cell_pairs(texts: DataFrame) -> DataFrame:
+    """Every pair of ``texts(node, root, text)`` of different roots that can be similar enough.
+
+    Two texts of x and y cells need s / (1 + s) * (x + y) cells in common for a
+    similarity of s.  With all cells in one order, rarest first, the first one in
+    common then has at least as many cells from it on in both texts.  So it is among
+    the first cells of both, and only these are joined.
+    """
+    rows = saved(texts.mapInPandas(_cells, "cell long, node long, root long, size long"), "copy-cells")
+    by_root = rows.groupBy("cell", "root").agg(F.count("*").alias("n"))
+    spread = by_root.groupBy("cell").agg(
+        F.sum("n").alias("n"), F.max_by("root", "n").alias("main"), (F.count("*") > 1).alias("mixed"),
+    )
+    order = Window.partitionBy("node").orderBy("n", "cell")
+    # A little room for rounding; the exact comparison follows.
+    room = 1e-6
+    left = F.col("size") - F.col("place")
+    leading = saved(
+        rows.join(spread, "cell").withColumn("place", F.row_number().over(order) - 1)
+        .filter(F.col("mixed") & (left >= SIMILARITY * F.col("size") - room))
+        .select("cell", "node", "root", "size", left.alias("left"), (F.col("root") == F.col("main")).alias("in_main"),
+                F.ceil(F.col("n") / PORTION).cast("int").alias("portions")),
+        "copy-leading-cells",
+    )
+    # Texts of a cell's largest class meet only those outside it.
+    sides = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    need = SIMILARITY / (1 + SIMILARITY)
+    smaller = (
+        leading.filter(F.col("left") >= 2 * need * F.col("size") - room)
+        .withColumn("main", F.explode(sides))
+        .withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+        .select("cell", "main", "portion", F.struct("size", "node").alias("x"), F.col("root").alias("root_x"), F.col("left").alias("left_x"))
+    )
+    larger = leading.select(
+        "cell", F.col("in_main").alias("main"), F.pmod(F.xxhash64("node"), "portions").cast("int").alias("portion"),
+        F.struct("size", "node").alias("y"), F.col("root").alias("root_y"), F.col("left").alias("left_y"),
+    )
+    enough = F.least("left_x", "left_y") >= need * (F.col("x.size") + F.col("y.size")) - room
+    return _downward(
+        smaller.join(larger, ["cell", "main", "portion"]).filter((F.col("root_x") != F.col("root_y")) & (F.col("x") < F.col("y")) & enough)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    )
+
+
+def _missing_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs that share a band but no class, without those in large bands that cannot be similar enough."""
+    classed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = classed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    classed = saved(classed.join(split.filter("low != high").select("band", "n"), "band"), "copy-open-bands")
+    crowded = classed.filter(F.col("n") > NEIGHBOURS + 1).select("node", "root").distinct()
+    return _small_band_pairs(classed).unionByName(rare_cell_pairs(texts.join(crowded, "node"))).distinct()
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """The class of every distinct text of ``docs``: ``node, class_id``.
 
@@ -203,15 +269,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     tested = saved(_first_pairs(members), "copy-pairs")
     links = saved(_confirmed(tested, texts), "copy-links")
-    turn = 0
-    while True:
-        roots = components(links)
-        turn += 1
-        pairs = saved(_missing_pairs(members, roots, turn).join(tested, ["a", "b"], "left_anti"), "copy-pairs")
-        found = saved(_confirmed(pairs, texts), "copy-links")
-        if found.isEmpty():
-            break
-        tested, links = tested.unionByName(pairs), links.unionByName(found)
+    pairs = saved(_missing_pairs(members, components(links), texts).join(tested, ["a", "b"], "left_anti"), "copy-pairs")
+    roots = components(links.unionByName(_confirmed(pairs, texts)))
 
     classed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
