@@ -202,7 +202,6 @@ def test_packing(docs, rows, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer().replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     out = packing.pack_documents(docs).toPandas()
     ids = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4") for r in rows if r[0] != 5}
     for p in out.itertuples():
@@ -222,8 +221,7 @@ def test_word_by_word_tokens_equal_those_of_the_whole_text():
 
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
-    for text in ["", " ", "a  b", "a \n b", "x\n\ny z.\nThe", "<|endoftext|> it's 12 ½ é", "tab\t end ", "a  b 　c", " lead"]:
+    for text in ["", " ", "a  b", "a \n b", "x\n\ny z.\nThe", "<|endoftext|> it's 12 ½ é", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n", "tab\t end ", "a  b 　c", " lead"]:
         expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert packing.token_bytes(text, path) == expected, text
 

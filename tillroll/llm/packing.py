@@ -28,6 +28,8 @@ from tillroll.llm.common import documents, parts_for, saved
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+# The vocabulary's one special token; it is cut out of a text before the rest is split.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 BLOCK_PIECES = 4096
 ISLANDS = 2
 EPOCHS = 2
@@ -49,7 +51,6 @@ class _SpacedWords(dict):
         with open(path, "rb") as ranks:
             pairs = (line.split() for line in ranks)
             merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        # No special tokens: their names in a text are ordinary text.
         self._encoding = tiktoken.Encoding("documents", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens={})
 
     def encode(self, text: str) -> bytes:
@@ -69,8 +70,11 @@ def token_bytes(text: str, tokenizer: str) -> bytes:
     """The text's token ids as little-endian 32-bit integers.
 
     A space before another character always starts a new token, so such texts are
-    encoded word by word and every common word only once.
+    encoded word by word and every common word only once.  ``<|endoftext|>`` in a text
+    is the special token of that name, and the text on either side is encoded alone.
     """
+    if SPECIAL in text:
+        return SPECIAL_ID.to_bytes(4, "little").join([token_bytes(part, tokenizer) for part in text.split(SPECIAL)])
     if tokenizer not in _WORDS:
         _WORDS[tokenizer] = _SpacedWords(tokenizer)
     words = _WORDS[tokenizer]
