@@ -236,21 +236,38 @@ def test_crossover_keeps_every_piece_once():
     assert all(sum(sizes[i] for i in held) <= 100 for held in child)
 
 
-def test_backoff_scores(spark, nothing):
-    texts = {1: "a b c", 2: "a b d d", 3: "z", 4: None, 5: ""}
+@pytest.mark.parametrize("order", [3, 4])
+def test_backoff_scores(spark, nothing, order):
+    """Contexts shorten only where no other text has the n-gram."""
+    rng = random.Random(11)
+    texts = {1: "a b c", 2: "a b d d", 3: "z", 4: None, 5: "", 6: "a b c", 7: "x a b c d d a b d"}
+    texts |= {k: words(rng, rng.randrange(1, 50), 6) for k in range(8, 30)}
     said = {k: (t or "").split() for k, t in texts.items()}
-    one = Counter(w for s in said.values() for w in s)
-    two = Counter(p for s in said.values() for p in zip(s, s[1:]))
+
+    def grams(s):
+        return Counter(tuple(s[i : i + n]) for n in range(1, order + 1) for i in range(len(s) - n + 1))
+
+    every = sum((grams(s) for s in said.values()), Counter())
+    total = sum(map(len, said.values()))
 
     def score(s):
-        out = 0.0
-        for before, word in zip([None, *s], s):
-            seen = two[before, word]
-            out += math.log(seen / one[before] if seen > 1 else (1 if before is None else 0.4) * one[word] / one.total())
+        own, out = grams(s), 0.0
+        for i in range(len(s)):
+            factor = 1.0
+            for n in range(min(order, i + 1), 0, -1):
+                gram = tuple(s[i - n + 1 : i + 1])
+                if n == 1:
+                    out += math.log(factor * every[gram] / total)
+                elif every[gram] > own[gram]:
+                    out += math.log(factor * (every[gram] - own[gram]) / (every[gram[:-1]] - own[gram[:-1]]))
+                    break
+                factor *= 0.4
         return out
 
-    out = backoff_scores.backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r["doc_id"]: (r["n_words"], round(r["log_score"], 9)) for r in out} == {k: (len(s), round(score(s), 9)) for k, s in said.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    out = backoff_scores.backoff_scores(docs, order).collect()
+    assert {r["doc_id"]: r["n_words"] for r in out} == {k: len(s) for k, s in said.items()}
+    assert {r["doc_id"]: r["log_score"] for r in out} == pytest.approx({k: score(s) for k, s in said.items()})
     assert backoff_scores.backoff_scores(nothing).count() == 0
 
 

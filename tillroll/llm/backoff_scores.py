@@ -1,64 +1,120 @@
-"""Stupid-backoff scores of texts under word pair counts of the whole corpus.
+"""Stupid-backoff scores of texts under the n-gram counts of the whole corpus.
 
-A word scores the share of its pair among all pairs with the same word before it.
-A pair that the corpus has only once tells nothing about other texts; there the
-word scores 0.4 times its own share of all words.  Counts are tables partitioned
-by the hash of the pair or word, joined to the pairs of every text and summed per
-document.
+A word scores the share of its n-gram among all places where the words before it
+occur.  If no other text has the n-gram, the context loses its first word and the
+score is multiplied by 0.4, down to the word's own share of all words.  A text's own
+n-grams tell nothing about how usual it is, so they are subtracted from the counts.
+
+The counts of all orders are one table, partitioned by the hash of the n-gram.  Each
+text looks up its distinct n-grams there, and its words are scored together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD_PATTERN, documents
+from tillroll.llm.common import WORD_PATTERN, documents, saved
+from tillroll.llm.text_hashes import BASE, Texts, blocks, mixed, ngrams
 
 BACKOFF = 0.4
-LEAST_COUNT = 2
+ORDER = 3
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, before, word``: hashes of every word and the one before it; a text without words has one row of nulls."""
-    words = F.transform(F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})")), lambda word: F.xxhash64(word))
-    return (
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
-        .select("row", "doc_id", "words", F.posexplode_outer("words").alias("place", "word"))
-        .select("row", "doc_id", F.when(F.col("place") > 0, F.col("words")[F.col("place") - 1]).alias("before"), "word")
-    )
+def text_grams(texts: Sequence[bytes], order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each order from 1: the hashes of all n-grams, the index of their first words, and their texts."""
+    laid = Texts(texts)
+    words, doc = laid.word_hashes(), laid.word_doc
+    out = []
+    for n in range(1, order + 1):
+        grams, first = ngrams(words, doc, n)
+        out.append((mixed(grams ^ (np.uint64(n) * BASE)), first, doc[first]))
+    return out
+
+
+def _distinct_grams(order: int):
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, rows = [t.encode() for t in batch["text"]], batch["row"].to_numpy()
+            for first, last in blocks(texts):
+                for grams, _, doc in text_grams(texts[first:last], order):
+                    by_text = np.lexsort((grams, doc))
+                    grams, doc = grams[by_text], doc[by_text]
+                    starts = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1])])[: len(grams)])
+                    own = np.diff(np.append(starts, len(grams)))
+                    yield pd.DataFrame({"gram": grams[starts].view(np.int64), "row": rows[first:last][doc[starts]], "own": own})
+
+    return found
 
 
-def backoff_scores(docs: DataFrame, least_count: int = LEAST_COUNT, backoff: float = BACKOFF) -> DataFrame:
+def log_score(text: str, known: np.ndarray, counts: np.ndarray, total: int, order: int, backoff: float) -> tuple[int, float]:
+    """The number of words and the sum of the logarithms of their scores.
+
+    ``counts`` are those of the n-grams ``known``; all others are in this text alone.
+    """
+    levels = text_grams([text.encode()], order)
+    n_words = len(levels[0][0])
+    if not n_words:
+        return 0, 0.0
+    by_gram = np.argsort(known)
+    known, counts = known[by_gram], counts[by_gram]
+    # Counts in other texts of the n-gram that starts at each word, by order.
+    elsewhere = np.zeros((order + 1, n_words), np.int64)
+    for n, (grams, first, _) in enumerate(levels, 1):
+        distinct, place, own = np.unique(grams.view(np.int64), return_inverse=True, return_counts=True)
+        at = np.searchsorted(known, distinct)
+        met = np.zeros(len(distinct), bool)
+        inside = at < len(known)
+        met[inside] = known[at[inside]] == distinct[inside]
+        everywhere = own.copy()
+        everywhere[met] = counts[at[met]]
+        elsewhere[n, first] = (everywhere - own)[place]
+        if n == 1:
+            # All texts count for the word's own share, so that no word scores 0.
+            score = everywhere[place] / total
+    for n in range(2, order + 1):
+        # The n-gram that ends at a word starts n - 1 words before; so does its context.
+        seen, context = elsewhere[n, : max(0, n_words - n + 1)], elsewhere[n - 1, : max(0, n_words - n + 1)]
+        score[n - 1 :] = np.where(seen > 0, seen / np.maximum(context, 1), backoff * score[n - 1 :])
+    return n_words, float(np.log(score).sum())
+
+
+def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every row of ``docs``.
 
     ``log_score`` is the sum of the natural logarithms of the word scores, 0 for a
-    text without words; its mean is null there.  Pairs seen fewer than
-    ``least_count`` times back off.  The first word of a text scores its share of all
-    words.  Repeated rows count, and are scored, each.
+    text without words; its mean is null there.  N-grams have up to ``order`` words;
+    the first words of a text have shorter contexts.  Repeated rows count, and are
+    scored, each.
     """
-    pairs = word_pairs(docs)
-    words = pairs.filter("word is not null").groupBy("word").agg(F.count("*").alias("word_count"))
-    total = words.agg(F.sum("word_count").alias("total"))
-    counts = (
-        pairs.filter("before is not null").groupBy("before", "word").agg(F.count("*").alias("pair_count"))
-        .filter(F.col("pair_count") >= least_count)
+    texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")), "score-texts")
+    grams = texts.select("row", "text").mapInPandas(_distinct_grams(order), "gram long, row long, own long")
+    # N-grams of a single text need no lookup: no other text has them.
+    counts = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.count("*").alias("texts")).filter("texts > 1")
+    found = (
+        grams.select("gram", "row").join(counts.select("gram", "count"), "gram")
+        .groupBy("row").agg(F.collect_list("gram").alias("grams"), F.collect_list("count").alias("counts"))
     )
-    known = F.col("pair_count").isNotNull()
-    share = F.col("pair_count") / F.col("word_count")
-    own = F.when(F.col("before").isNull(), 1.0).otherwise(backoff) * F.col("word_count") / F.col("total")
+    total = texts.select(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN)))).first()[0] or 0
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nothing = np.zeros(0, np.int64)
+        for batch in batches:
+            rows = [
+                log_score(text, nothing if known is None else known, nothing if count is None else count, total, order, backoff)
+                for text, known, count in zip(batch["text"], batch["grams"], batch["counts"])
+            ]
+            out = pd.DataFrame(rows, columns=["n_words", "log_score"])
+            yield out.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())[["doc_id", "n_words", "log_score"]]
+
     return (
-        pairs.join(counts, ["before", "word"], "left")
-        # One more lookup serves both cases: the word before a known pair, else the word itself.
-        .withColumn("looked_up", F.when(known, F.col("before")).otherwise(F.col("word")))
-        .select("row", "doc_id", "before", "pair_count", "looked_up")
-        .join(words.withColumnRenamed("word", "looked_up"), "looked_up", "left")
-        .crossJoin(F.broadcast(total))
-        .groupBy("row", "doc_id")
-        .agg(
-            F.count("looked_up").alias("n_words"),
-            F.coalesce(F.sum(F.log(F.when(known, share).otherwise(own))), F.lit(0.0)).alias("log_score"),
-        )
-        .select("doc_id", "n_words", "log_score", F.try_divide("log_score", "n_words").alias("mean_log_score"))
+        texts.join(found, "row", "left").select("doc_id", "text", "grams", "counts")
+        .mapInPandas(scored, "doc_id long, n_words long, log_score double")
+        .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )
 
 
