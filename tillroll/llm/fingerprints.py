@@ -3,7 +3,7 @@
 Only terms of middling document frequency count: very rare ones change with every
 edit, very common ones are in every text.  A text's distinct lexicon terms are
 sorted and hashed, once for each of several random subsets of the lexicon, so that
-an edit changes only the hashes whose subset it touches.  All steps are DataFrame
+an edit changes only the hashes whose subset it touches.  Every term is in one subset.  All steps are DataFrame
 expressions.
 """
 
@@ -20,8 +20,6 @@ from tillroll.llm.common import documents, parts_for
 # terms at most, so the lexicon has no more than 50 times the mean number of distinct terms.
 RARE, COMMON = 0.02, 0.5
 SUBSETS = 32
-# Each subset holds one in this many lexicon terms.
-SUBSET_SHARE = 64
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -43,7 +41,7 @@ def subset_hashes(text: str, terms: list[str], subsets: int = SUBSETS) -> Column
     known = F.split(F.lit("\n".join(terms)), "\n")
 
     def of_subset(found: Column, k: Column) -> Column:
-        own = F.filter(found, lambda h: F.pmod(F.shiftrightunsigned(h, 20), F.lit(SUBSET_SHARE)) == k)
+        own = F.filter(found, lambda h: F.pmod(F.shiftrightunsigned(h, 20), F.lit(subsets)) == k)
         return _with(own, lambda own: F.when(F.size(own) > 0, F.xxhash64(own, k)))
 
     def of_words(words: Column) -> Column:
