@@ -1,14 +1,15 @@
 """Find license notices by conditional compression and name the exact wording differences.
 
-Lines that speak of licensing are compressed alone and again with each known
-notice as a raw zstandard dictionary.  The notice that saves most explains the
-line best.  The best few are confirmed by comparing words: what was left out,
-what was added.
+Around each line that speaks of licensing, the words of the adjoining lines are
+compressed alone and again with each known notice as a raw zstandard dictionary.
+The notices that save most are confirmed by comparing words over the whole block:
+what was left out, what was added.  Line breaks and comment marks do not count.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
@@ -19,96 +20,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents
+from tillroll.llm.license_texts import NOTICES
 
-# Customary short notices and the opening words of license texts.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License.",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
 SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|permission|redistribution|all rights reserved"
+WORD = re.compile(r"\w+(?:[.-]\w+)*")
 # Candidates whose words are compared, and the largest share of a notice's words that may differ.
 CONFIRMED = 3
 DIFFERENT = 0.3
+# A part of a notice names the license too if it has this many of its words.
+PART_WORDS = 12
 
 SCHEMA = "doc_id long, line int, notice string, license string, saved double, differences array<string>, exact boolean"
+_PLAIN = {"level": 9, "write_content_size": False, "write_dict_id": False}
 
 
 @cache
-def _compressors() -> dict[str | None, zstandard.ZstdCompressor]:
-    plain = {"level": 9, "write_content_size": False, "write_dict_id": False}
-    found: dict[str | None, zstandard.ZstdCompressor] = {None: zstandard.ZstdCompressor(**plain)}
-    for name, notice in NOTICES.items():
-        known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        found[name] = zstandard.ZstdCompressor(dict_data=known, **plain)
-    return found
-
-
-def savings(line: str) -> list[tuple[float, str]]:
-    """The share of the compressed size that each notice saves, largest first."""
-    data = line.encode()
-    sizes = {name: len(compressor.compress(data)) for name, compressor in _compressors().items()}
-    return sorted(((1 - size / sizes[None], name) for name, size in sizes.items() if name), key=lambda s: (-s[0], s[1]))
-
-
-def wording_differences(line: str, notice: str) -> list[str]:
-    """Words of the notice that the line leaves out (``-``) and words that it adds within it (``+``)."""
-    said, known = (re.findall(r"\w+(?:[.-]\w+)*", text.lower()) for text in (line, notice))
-    steps = SequenceMatcher(None, known, said, autojunk=False).get_opcodes()
-    # What the line says before and after the notice is not part of it.
-    if steps and steps[0][0] == "insert":
-        steps = steps[1:]
-    if steps and steps[-1][0] == "insert":
-        steps = steps[:-1]
-    return [
-        sign + word
-        for kind, a, b, c, d in steps if kind != "equal"
-        for sign, words in (("-", known[a:b]), ("+", said[c:d])) for word in words
-    ]
-
-
-def identify(line: str) -> tuple[str | None, float, list[str]]:
-    """The license that a line names, what its notice saves, and the differences; no license if too much differs."""
+def _known() -> list[tuple[str, list[str], zstandard.ZstdCompressor, int]]:
+    """License, words, compressor and compressed size of every notice."""
+    out = []
+    for name, notices in NOTICES.items():
+        for notice in notices:
+            words = WORD.findall(notice.lower())
+            data = " ".join(words).encode()
+            known = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            out.append((name, words, zstandard.ZstdCompressor(dict_data=known, **_PLAIN), _size(data)))
+    return out
+
+
+def _size(data: bytes) -> int:
+    return len(zstandard.ZstdCompressor(**_PLAIN).compress(data))
+
+
+def compared(said: list[str], known: list[str]) -> tuple[int, int, int, list[str], int]:
+    """Where the notice ``known`` starts and ends in ``said``, its words found, and the differences.
+
+    Differences are words left out (``-``) and words added within the notice (``+``);
+    the last number counts those between the first and last word found.
+    """
+    runs = SequenceMatcher(None, known, said, autojunk=False).get_matching_blocks()[:-1]
+    # Words far from the rest are met by chance.
+    while len(runs) > 1 and runs[1].b - runs[0].b - runs[0].size > runs[0].size:
+        runs = runs[1:]
+    while len(runs) > 1 and runs[-1].b - runs[-2].b - runs[-2].size > runs[-1].size:
+        runs = runs[:-1]
+    if not runs:
+        return 0, 0, 0, [], 0
+    inside = []
+    for one, two in zip(runs, runs[1:]):
+        inside += ["-" + word for word in known[one.a + one.size : two.a]] + ["+" + word for word in said[one.b + one.size : two.b]]
+    before, after = known[: runs[0].a], known[runs[-1].a + runs[-1].size :]
+    differences = ["-" + word for word in before] + inside + ["-" + word for word in after]
+    return runs[0].b, runs[-1].b + runs[-1].size, sum(run.size for run in runs), differences, len(inside)
+
+
+def identify(words: list[str], low: int, first: int, last: int) -> tuple[str | None, float, list[str], int, int]:
+    """The license named around ``words[first:last]``, not before ``low``: name, saving, differences, start and end."""
+    tried = []
+    for name, known, compressor, size in _known():
+        start = max(low, first - len(known))
+        said = words[start : last + len(known) + int(DIFFERENT * len(known))]
+        data = " ".join(said).encode()
+        tried.append(((_size(data) - len(compressor.compress(data))) / size, name, known, compressor, start, said))
     best = []
-    for saved, name in savings(line)[:CONFIRMED]:
-        differences = wording_differences(line, NOTICES[name])
-        if len(differences) <= DIFFERENT * len(NOTICES[name].split()):
-            best.append((len(differences), -saved, name, differences))
+    for _, name, known, compressor, start, said in sorted(tried, key=lambda t: -t[0])[:CONFIRMED]:
+        a, b, found, differences, inside = compared(said, known)
+        whole = len(differences) <= DIFFERENT * len(known)
+        part = found >= PART_WORDS and inside <= DIFFERENT * found
+        if (whole or part) and start + a < last and start + b > first:
+            data = " ".join(said[a:b]).encode()
+            saved = 1 - len(compressor.compress(data)) / _size(data)
+            best.append((-found, len(differences), -saved, name, differences, start + a, start + b))
     if not best:
-        return None, max(0.0, savings(line)[0][0]), []
-    _, less, name, differences = min(best)
-    return name, -less, differences
+        return None, 0.0, [], first, last
+    _, _, less, name, differences, a, b = min(best)
+    return name, -less, differences, a, b
+
+
+def notices_in(text: str) -> Iterator[tuple[int, str, str | None, float, list[str], bool]]:
+    """Line, wording, license, saving, differences and exactness of every notice in ``text``."""
+    lines = text.split("\n")
+    words, starts = [], [0]
+    for line in lines:
+        words += WORD.findall(line.lower())
+        starts.append(len(words))
+    done = 0
+    for number, line in enumerate(lines):
+        if starts[number + 1] <= done or not re.search(SPEAKS_OF_LICENSING, line):
+            continue
+        name, saved, differences, a, b = identify(words, done, max(done, starts[number]), starts[number + 1])
+        top, end = number, number + 1
+        if name is not None:
+            top, end, done = bisect_left(starts, a + 1) - 1, bisect_left(starts, b), b
+        yield top, "\n".join(lines[top:end]), name, saved, differences, name is not None and not differences
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    speaks = re.compile(SPEAKS_OF_LICENSING)
-    known: dict[str, tuple[str | None, float, list[str]]] = {}
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            for number, line in enumerate(text.split("\n")):
-                if speaks.search(line):
-                    if line not in known:
-                        if len(known) >= 10_000:
-                            known.clear()
-                        known[line] = identify(line)
-                    name, saved, differences = known[line]
-                    rows.append((doc_id, number, line, name, saved, differences, name is not None and not differences))
+        rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"]) for found in notices_in(text)]
         yield pd.DataFrame(rows, columns=["doc_id", "line", "notice", "license", "saved", "differences", "exact"]).astype({"doc_id": "Int64"})
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs`` that speaks of licensing.
+    """Every license notice in ``docs``, and every other line that speaks of licensing.
 
-    ``license`` is null where no known notice fits.  ``saved`` is the share of the
+    ``notice`` has all lines of a notice, ``line`` is its first.  ``license`` is null where no known notice fits.  ``saved`` is the share of the
     compressed size that the notice saves, ``differences`` lists wording changes.
     Documents without such lines, and null texts, give no rows; repeated rows give
     their rows each.
