@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,35 @@ def utf8_crc32(text: str) -> Column:
 def parts_for(rows: int, rows_per_part: int = 5000) -> int:
     """How many parts keep about ``rows_per_part`` rows in each."""
     return max(1, -(-rows // rows_per_part))
+
+
+class Recent(dict):
+    """Results of a function for the texts met lately, up to ``size`` of them."""
+
+    def __init__(self, function: Callable[[str], bytes], size: int):
+        super().__init__()
+        self._function, self._half, self._older = function, size // 2, {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self._older.get(text)
+        if found is None:
+            found = self._function(text)
+        if len(self) >= self._half:
+            # What was not asked for since the last time goes.
+            self._older = dict(self)
+            self.clear()
+        self[text] = found
+        return found
+
+
+def stretches(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring items of up to ``most`` together; a larger item is alone."""
+    first, held, stop = 0, 0, 0
+    for stop, size in enumerate(sizes):
+        if stop > first and held + size > most:
+            yield first, stop
+            first, held = stop, 0
+        held += size
+        stop += 1
+    if stop > first:
+        yield first, stop
