@@ -14,11 +14,11 @@ from tillroll.llm.common import Recent
 
 # The vocabulary's one special token; it is cut out of a text before the rest is split.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 # The split that byte-level BPE makes before merging; no merge crosses it.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space that the split may not part before its last space.
-_LOOSE_SPACE = re.compile(r" (?:\s|$)")
+LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
 
 class ByteVocabulary:
@@ -29,7 +29,8 @@ class ByteVocabulary:
             pairs = (line.split() for line in ranks)
             merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._encoding = tiktoken.Encoding("documents", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens={})
-        self._spaced = Recent(lambda word: self._plain(" " + word), CACHED_WORDS)
+        # Ids of words with a space before them.
+        self.spaced = Recent(lambda word: self._plain(" " + word), CACHED_WORDS)
         self.tokens = merges
 
     def _plain(self, text: str) -> bytes:
@@ -45,10 +46,10 @@ class ByteVocabulary:
         """
         if special and SPECIAL in text:
             return SPECIAL_ID.to_bytes(4, "little").join([self.encode(part) for part in text.split(SPECIAL)])
-        if _LOOSE_SPACE.search(text):
+        if LOOSE_SPACE.search(text):
             return self._plain(text)
         first, *rest = text.split(" ")
-        return self._plain(first) + b"".join(map(self._spaced.__getitem__, rest))
+        return (self._plain(first) if first else b"") + b"".join(map(self.spaced.__getitem__, rest))
 
 
 @lru_cache(2)

@@ -13,7 +13,6 @@ more product: its words times the links of every word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.byte_tokens import byte_vocabulary, default_ranks
+from tillroll.llm.byte_tokens import LOOSE_SPACE, byte_vocabulary, default_ranks
 from tillroll.llm.common import documents, saved, stretches
 from tillroll.llm.piece_encoding import default_model, vocabulary
 
@@ -33,8 +32,6 @@ BLOCK_BYTES = 1 << 22
 SLICE_TERMS = 1 << 22
 # The most id pairs whose counts are sent to every executor.
 FREQUENT_PAIRS = 500_000
-# A space before white space or at the end may share a token with what follows it.
-_LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
 
 class Rows(NamedTuple):
@@ -174,7 +171,7 @@ class Alignment:
         held = []
         for text in texts:
             spaced = " " + text
-            words = [] if not text else [spaced] if _LOOSE_SPACE.search(spaced) else [" " + w for w in text.split(" ")]
+            words = [] if not text else [spaced] if LOOSE_SPACE.search(spaced) else [" " + w for w in text.split(" ")]
             held.append([numbers.setdefault(word, len(numbers)) for word in words])
         counts, written, links = self.words(list(numbers))
         text_of = np.repeat(np.arange(len(texts)), [len(words) for words in held])
