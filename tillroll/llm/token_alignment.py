@@ -27,7 +27,7 @@ from tillroll.llm.byte_tokens import LOOSE_SPACE, byte_vocabulary, default_ranks
 from tillroll.llm.common import documents, saved, stretches
 from tillroll.llm.piece_encoding import default_model, vocabulary
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 # Products of matrices are worked out in slices of about this many terms.
 SLICE_TERMS = 1 << 22
 # The most id pairs whose counts are sent to every executor.
