@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["order_line", "order_header", "orderline_text", "order_text", "text_lines", "invoice", "invoice_line"]
+TABLES = ["order_line", "order_header", "orderline_text", "order_text", "late_order_text", "text_lines", "invoice", "invoice_line"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

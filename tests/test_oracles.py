@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_over
-from tillroll.plans import basics, files, invoices, orders, pricing, revenue, text
+from tillroll.plans import basics, files, invoices, order_feeds, orders, pricing, revenue, text, trends
 
 CASES = {
     "order_cities": (basics.run_order_cities, basics.ORDER_CITIES_SQL),
@@ -57,6 +57,12 @@ CASES = {
     "city_revenue_from_files": (files.run_city_revenue_from_files, files.CITY_REVENUE_FROM_FILES_SQL),
     "order_line_file_valid_rows": (files.run_order_line_file_valid_rows, files.ORDER_LINE_FILE_VALID_ROWS_SQL),
     "order_file_valid_rows": (files.run_order_file_valid_rows, files.ORDER_FILE_VALID_ROWS_SQL),
+    "order_table_upsert": (order_feeds.run_order_table_upsert, order_feeds.ORDER_TABLE_UPSERT_SQL),
+    "order_history": (order_feeds.run_order_history, order_feeds.ORDER_HISTORY_SQL),
+    "order_feed_comparison": (order_feeds.run_order_feed_comparison, order_feeds.ORDER_FEED_COMPARISON_SQL),
+    "product_companions": (trends.run_product_companions, trends.PRODUCT_COMPANIONS_SQL),
+    "customer_cohort_revenue": (trends.run_customer_cohort_revenue, trends.CUSTOMER_COHORT_REVENUE_SQL),
+    "state_monthly_revenue": (trends.run_state_monthly_revenue, trends.STATE_MONTHLY_REVENUE_SQL),
     "warehouse_table_load": (files.run_warehouse_table_load, files.WAREHOUSE_TABLE_LOAD_SQL),
 }
 

@@ -63,9 +63,9 @@ def test_copies_are_collapsed_before_the_join(spark, data_root, name):
 def _all_runners():
     import inspect
 
-    from tillroll.plans import basics, exports, files, invoices, orders, pricing, revenue, text
+    from tillroll.plans import basics, exports, files, invoices, order_feeds, orders, pricing, revenue, text, trends
     found = {}
-    for module in (basics, exports, files, invoices, orders, pricing, revenue, text):
+    for module in (basics, exports, files, invoices, order_feeds, orders, pricing, revenue, text, trends):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 found[f"{module.__name__.rsplit('.', 1)[-1]}.{name}"] = fn

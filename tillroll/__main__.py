@@ -11,13 +11,20 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import basics, exports, files, invoices, orders, pricing, revenue, text
+from tillroll.plans import basics, city_names, exports, files, invoices, order_feeds, orders, pricing, revenue, text, trends
 from tillroll.session import build_session
 from tillroll.sinks.files import overwrite
 
 REPORTS = {
     "city_revenue": revenue.run_city_revenue,
     "city_revenue_sql": revenue.run_city_revenue_sql,
+    "city_revenue_normalized": city_names.run_city_revenue_normalized,
+    "state_monthly_revenue": trends.run_state_monthly_revenue,
+    "customer_cohort_revenue": trends.run_customer_cohort_revenue,
+    "product_companions": trends.run_product_companions,
+    "order_table_upsert": order_feeds.run_order_table_upsert,
+    "order_history": order_feeds.run_order_history,
+    "order_feed_comparison": order_feeds.run_order_feed_comparison,
     "state_city_revenue": revenue.run_state_city_revenue,
     "campaign_revenue": revenue.run_campaign_revenue,
     "payment_type_revenue": revenue.run_payment_type_revenue,

@@ -52,7 +52,7 @@ def _duckdb_scan_sql(table: str, schema: T.StructType) -> str:
     return f"SELECT file_name, line_no,\n       {fields}\nFROM ({_duckdb_records(table)}) r"
 
 
-def _duckdb_valid_rows_sql(table: str, schema: T.StructType) -> str:
+def duckdb_valid_rows_sql(table: str, schema: T.StructType) -> str:
     """DuckDB statement of the typed valid rows produced by :func:`validate_to_tables`."""
     checks = " AND ".join(f"({_duckdb_field(i + 1, f.dataType)}) IS NOT NULL" for i, f in enumerate(schema.fields))
     fields = ", ".join(f"{_duckdb_field(i + 1, f.dataType)} AS {f.name}" for i, f in enumerate(schema.fields))
@@ -76,8 +76,8 @@ ORDERLINE_TSV_SCAN_SQL = _duckdb_scan_sql("orderline_text", schemas.ORDER_LINE)
 ORDERS_TSV_SCAN_SQL = _duckdb_scan_sql("order_text", schemas.ORDER_HEADER)
 ORDER_LINE_FILE_VALIDATION_SQL = _duckdb_validation_sql("orderline_text", schemas.ORDER_LINE)
 ORDER_FILE_VALIDATION_SQL = _duckdb_validation_sql("order_text", schemas.ORDER_HEADER)
-ORDER_LINE_FILE_VALID_ROWS_SQL = _duckdb_valid_rows_sql("orderline_text", schemas.ORDER_LINE)
-ORDER_FILE_VALID_ROWS_SQL = _duckdb_valid_rows_sql("order_text", schemas.ORDER_HEADER)
+ORDER_LINE_FILE_VALID_ROWS_SQL = duckdb_valid_rows_sql("orderline_text", schemas.ORDER_LINE)
+ORDER_FILE_VALID_ROWS_SQL = duckdb_valid_rows_sql("order_text", schemas.ORDER_HEADER)
 CITY_REVENUE_FROM_FILES_SQL = f"""
 SELECT h.City, CAST(ROUND(CAST(SUM(l.TotalPrice) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS TotalPrice
 FROM ({ORDERLINE_TSV_SCAN_SQL}) l JOIN ({ORDERS_TSV_SCAN_SQL}) h ON l.OrderId = h.OrderId

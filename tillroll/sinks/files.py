@@ -52,7 +52,7 @@ def overwrite(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").options(**COMMIT_OPTIONS)
 
 
-def _file(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The file system that holds ``path``, and the path for it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
@@ -60,7 +60,7 @@ def _file(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def require_complete(spark: SparkSession, path: str) -> None:
     """Raise an error unless the last write to ``path`` has finished."""
-    system, marker = _file(spark, f"{path.rstrip('/')}/_SUCCESS")
+    system, marker = file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
     if not system.exists(marker):
         raise FileNotFoundError(f"{path} holds no complete output")
 
@@ -74,7 +74,7 @@ def worked_out(df: DataFrame, path: str) -> Iterator[DataFrame]:
         df.write.parquet(staged)
         yield df.sparkSession.read.schema(df.schema).parquet(staged)
     finally:
-        system, folder = _file(df.sparkSession, staged)
+        system, folder = file_system(df.sparkSession, staged)
         system.delete(folder, True)
 
 

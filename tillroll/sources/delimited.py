@@ -42,6 +42,12 @@ def is_record_line(line_no: Column, value: Column) -> Column:
     return (line_no != F.lit(HEADER_LINE_NO)) & ~value.rlike(BLANK_PATTERN)
 
 
+def file_day(file_name: Column) -> Column:
+    """The date in the name of a daily file such as ``orders_20200517_004.txt``; null when there is none."""
+    digits = F.regexp_extract(file_name, r"(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd"))
+
+
 def unquote(text: Column) -> Column:
     """Remove one pair of enclosing double quotes, if present."""
     quoted = (F.length(text) >= 2) & text.startswith('"') & text.endswith('"')

@@ -39,6 +39,11 @@ def order_text(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_text")
 
 
+def late_order_text(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order files of a feed that lags behind the line files and sends some orders again."""
+    return read_table(spark, root, "late_order_text")
+
+
 def note_lines(spark: SparkSession, root: str) -> DataFrame:
     """Free-text note files as ``(file_name, line_no, value)`` records."""
     return read_table(spark, root, "text_lines")
