@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tillroll import schemas
 from tillroll.plans.text import row_side_effect_count, text_tokens
 from tillroll.sinks.actions import run_on_each_row
-from tillroll.sinks.warehouse import load_order_tables
+from tillroll.sinks.warehouse import load_order_tables, load_overwrite
 
 # Made up for the test: raw files with a blank line and a deliberately corrupted record.
 LINE_FILE = ["OrderLine\tOrderId\tProductId\tShipDate\tBillDate\tUnitPrice\tNumUnits\tTotalPrice",
@@ -29,6 +32,20 @@ def test_load_twice_gives_same_tables(spark, scratch):
     assert spark.table(f"{db}.orders").first()["City"] == "Paris"
 
 
+def test_failed_load_leaves_the_table_and_a_new_location_is_used(spark, scratch):
+    db = "retail_test_failure"
+    load_order_tables(spark, _raw(spark, "l.txt", LINE_FILE), _raw(spark, "o.txt", ORDER_FILE), f"{scratch}/one", db)
+    orders = spark.table(f"{db}.orders")
+    broken = orders.withColumn("City", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        load_overwrite(broken, f"`{db}`.`orders`", f"{scratch}/one")
+    assert spark.table(f"{db}.orders").first()["City"] == "Paris"
+    # A table can be replaced with rows read from itself, and at another place.
+    load_overwrite(spark.table(f"{db}.orders").withColumn("City", F.lit("Lyon")), f"`{db}`.`orders`", f"{scratch}/two")
+    assert spark.table(f"{db}.orders").first()["City"] == "Lyon"
+    assert "/two/" in spark.table(f"{db}.orders").inputFiles()[0]
+
+
 def test_action_runs_on_every_row(spark, scratch):
     notes = spark.createDataFrame([("n.txt", 1, "a b"), ("n.txt", 2, ""), ("n.txt", 3, "   "), ("n.txt", 4, "c  d")],
                                   schemas.RAW_LINES).repartition(3)

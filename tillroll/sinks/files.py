@@ -1,15 +1,15 @@
 """File outputs: partitioned CSV, ORC and Parquet, always replacing the target.
 
-A writer first works out its rows in a hidden folder beside the target.  Only
-when that has succeeded does it replace the target, so failed work leaves the
-earlier output alone.  Replacing moves files one by one; a stop in between
-leaves a folder without ``_SUCCESS``, which :func:`require_complete` refuses,
-and the next run replaces the whole target, including folders of partitions
-that the new data no longer has.
+A writer puts its whole output into a hidden folder beside the target and takes the
+target's place only when it is complete.  Work that fails or is stopped leaves the
+earlier output as it was.  The output that was replaced stays beside the target as
+``.<name>-replaced-<time>``, for readers that still use it, until someone removes it.
+:func:`readable` finds it if a stop came between the two renames.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -58,24 +58,44 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def require_complete(spark: SparkSession, path: str) -> None:
-    """Raise an error unless the last write to ``path`` has finished."""
-    system, marker = file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
-    if not system.exists(marker):
-        raise FileNotFoundError(f"{path} holds no complete output")
+def _beside(path: str, what: str) -> str:
+    """A hidden name beside ``path``."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{name}-{what}"
+
+
+def readable(spark: SparkSession, path: str) -> str:
+    """The folder that holds the last complete output written to ``path``."""
+    system, target = file_system(spark, path)
+    if system.exists(target):
+        if system.exists(file_system(spark, f"{path.rstrip('/')}/_SUCCESS")[1]):
+            return path
+    else:
+        # The last writer was stopped after it had set the earlier output aside.
+        earlier = system.globStatus(file_system(spark, _beside(path, "replaced-*"))[1])
+        if earlier:
+            return max(str(status.getPath().toString()) for status in earlier)
+    raise FileNotFoundError(f"{path} holds no complete output")
 
 
 @contextmanager
-def worked_out(df: DataFrame, path: str) -> Iterator[DataFrame]:
-    """The rows of ``df`` from a hidden folder beside ``path``, which goes afterwards."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    staged = f"{parent}/.{name}-{uuid.uuid4().hex}"
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to, which takes the place of ``path`` if all goes well and else is removed."""
+    staged = _beside(path, f"new-{uuid.uuid4().hex}")
+    system, new = file_system(spark, staged)
+    target = file_system(spark, path)[1]
     try:
-        df.write.parquet(staged)
-        yield df.sparkSession.read.schema(df.schema).parquet(staged)
-    finally:
-        system, folder = file_system(df.sparkSession, staged)
-        system.delete(folder, True)
+        yield staged
+        if system.exists(target):
+            # Nanoseconds with all digits, so that names sort by time.
+            earlier = file_system(spark, _beside(path, f"replaced-{time.time_ns():020d}"))[1]
+            if not system.rename(target, earlier):
+                raise OSError(f"cannot move {path} aside")
+        if not system.rename(new, target):
+            raise OSError(f"cannot move the new output to {path}")
+    except BaseException:
+        system.delete(new, True)
+        raise
 
 
 def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str],
@@ -96,20 +116,20 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_by: Sequence[str],
     on the columns matches an upstream aggregation's partitioning, which
     Spark then treats as redundant and lets adaptive execution coalesce.
     """
-    with worked_out(df, path) as rows:
-        out = rows.repartition(writers, F.xxhash64(*partition_by)) if writers else rows
-        overwrite(out.write).partitionBy(*partition_by).option("sep", sep).option("header", header).csv(path)
+    out = df.repartition(writers, F.xxhash64(*partition_by)) if writers else df
+    with replacing(df.sparkSession, path) as folder:
+        out.write.partitionBy(*partition_by).option("sep", sep).option("header", header).csv(folder)
 
 
 def write_orc(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write ``df`` as ORC; with ``num_files`` the rows are rebalanced into that many files."""
-    with worked_out(df, path) as rows:
-        out = rows.repartition(num_files) if num_files else rows
-        overwrite(out.write).orc(path)
+    out = df.repartition(num_files) if num_files else df
+    with replacing(df.sparkSession, path) as folder:
+        out.write.orc(folder)
 
 
 def write_parquet(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write ``df`` as Parquet; with ``num_files`` the rows are rebalanced into that many files."""
-    with worked_out(df, path) as rows:
-        out = rows.repartition(num_files) if num_files else rows
-        overwrite(out.write).parquet(path)
+    out = df.repartition(num_files) if num_files else df
+    with replacing(df.sparkSession, path) as folder:
+        out.write.parquet(folder)

@@ -8,6 +8,8 @@ tables in the session catalog.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,20 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def load_overwrite(df: DataFrame, qualified_table: str) -> None:
-    """Replace the whole contents of ``qualified_table`` with ``df`` (columns by position)."""
-    df.write.insertInto(qualified_table, overwrite=True)
+def load_overwrite(df: DataFrame, qualified_table: str, location: str) -> None:
+    """Replace the whole contents of ``qualified_table`` with ``df`` (columns by position).
+
+    The rows go to a folder of their own under ``location``.  Only when all are written,
+    the catalog is pointed at it, so a load that fails leaves the table as it was.
+    Folders of earlier loads stay until someone removes them.
+    """
+    spark = df.sparkSession
+    fields = spark.table(qualified_table).schema.fields
+    rows = df.toDF(*(f.name for f in fields)).select(*(F.col(f"`{f.name}`").cast(f.dataType) for f in fields))
+    name = qualified_table.replace("`", "").rpartition(".")[2]
+    folder = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {qualified_table} SET LOCATION '{folder}'")
 
 
 def load_order_tables(spark: SparkSession, order_line_text: DataFrame, order_text: DataFrame,
@@ -53,7 +66,7 @@ def load_order_tables(spark: SparkSession, order_line_text: DataFrame, order_tex
 
     def loader(name: str):
         return lambda: load_overwrite(parse_lines(sources[name], WAREHOUSE_TABLES[name], keep_position=False),
-                                      qualified[name])
+                                      qualified[name], location)
 
     run_together(spark, [loader(name) for name in WAREHOUSE_TABLES])
     counts = [
