@@ -16,6 +16,8 @@ from tillroll.llm import (
     repeated_passages, repetition, sharding, toxicity,
 )
 
+from tillroll.llm.byte_tokens import byte_vocabulary, default_ranks
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, node string, size string"
 
 
@@ -201,7 +203,7 @@ def test_repeats_across_shards(monkeypatch, shard_bytes):
 def test_packing(docs, rows, nothing):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(packing.default_tokenizer().replace(".tiktoken", ".json"))
+    tokenizer = Tokenizer.from_file(default_ranks().replace(".tiktoken", ".json"))
     out = packing.pack_documents(docs).toPandas()
     ids = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2], "<u4") for r in rows if r[0] != 5}
     for p in out.itertuples():
@@ -219,11 +221,11 @@ def test_packing(docs, rows, nothing):
 def test_word_by_word_tokens_equal_those_of_the_whole_text():
     from tokenizers import Tokenizer
 
-    path = packing.default_tokenizer()
+    path = default_ranks()
     tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
     for text in ["", " ", "a  b", "a \n b", "x\n\ny z.\nThe", "<|endoftext|> it's 12 ½ é", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n", "tab\t end ", "a  b 　c", " lead"]:
         expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        assert packing.token_bytes(text, path) == expected, text
+        assert byte_vocabulary(path).encode(text) == expected, text
 
 
 def test_crossover_keeps_every_piece_once():
@@ -324,3 +326,12 @@ def test_license_notices(spark, nothing):
     }
     assert out[6]["differences"] == ["-license", "+licence"] and out[1]["line"] == 1
     assert license_notices.license_notices(nothing).count() == 0
+
+
+def test_ids_stay_exact_beside_null_ids(spark):
+    big = (1 << 53) + 1
+    text = "Licensed under the Apache License, Version 2.0."
+    docs = spark.createDataFrame([(big, text), (None, text)], "doc_id long, text string").coalesce(1)
+    for found in (backoff_scores.backoff_scores(docs), packing.pack_documents(docs), repetition.repetition_report(docs),
+                  license_notices.license_notices(docs)):
+        assert {r.doc_id for r in found.select("doc_id").collect()} == {big, None}

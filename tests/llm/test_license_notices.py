@@ -28,3 +28,14 @@ def test_changed_clause_far_down_is_not_exact():
 def test_opening_line_alone_names_the_license():
     (_, _, license, _, differences, exact), = notices_in("Permission is hereby granted, free of charge, to any person obtaining a copy")
     assert license == "MIT" and differences and not exact
+
+
+def test_one_line_may_hold_several_notices():
+    text = "Licensed under the Apache License, Version 2.0. Some words between. " + " ".join(NOTICES["MIT"][1].split())
+    text += " More words. SPDX-License-Identifier: GPL-3.0 and no license of ours."
+    assert [(line, name, exact) for line, _, name, _, _, exact in notices_in(text)] == [
+        (0, "Apache-2.0", True), (0, "MIT", True), (0, "GPL-3.0", True)]
+
+
+def test_a_line_without_a_known_notice_is_reported_once():
+    assert [found[:3] for found in notices_in("a\nNo license and no permission here\nb")] == [(1, "No license and no permission here", None)]

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD_PATTERN, documents, saved
+from tillroll.llm.common import WORD_PATTERN, documents, map_texts, saved
 from tillroll.llm.text_hashes import BASE, Texts, blocks, mixed, ngrams
 
 BACKOFF = 0.4
@@ -109,11 +109,13 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
                 for text, known, count in zip(batch["text"], batch["grams"], batch["counts"])
             ]
             out = pd.DataFrame(rows, columns=["n_words", "log_score"])
-            yield out.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())[["doc_id", "n_words", "log_score"]]
+            yield out.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_words", "log_score"]]
 
     return (
-        texts.join(found, "row", "left").select("doc_id", "text", "grams", "counts")
-        .mapInPandas(scored, "doc_id long, n_words long, log_score double")
+        map_texts(
+            texts.join(found, "row", "left").select("doc_id", "text", "grams", "counts"),
+            scored, "doc_id long, n_words long, log_score double",
+        )
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )
 

@@ -29,6 +29,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_texts(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``docs.mapInPandas(function, schema)`` with an exact ``doc_id``.
+
+    Ids travel as text, since pandas turns whole numbers with nulls among them into
+    floating-point numbers.
+    """
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    mapped = rows.mapInPandas(function, schema.replace("doc_id long", "doc_id string", 1))
+    return mapped.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def utf8_crc32(text: str) -> Column:
     """Unsigned CRC-32 of the UTF-8 bytes of a text column; null counts as empty."""
     return F.crc32(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8"))

@@ -1,6 +1,6 @@
 """Find license notices by conditional compression and name the exact wording differences.
 
-Around each line that speaks of licensing, the words of the adjoining lines are
+Around each mention of licensing, the words before and after it are
 compressed alone and again with each known notice as a raw zstandard dictionary.
 The notices that save most are confirmed by comparing words over the whole block:
 what was left out, what was added.  Line breaks and comment marks do not count.
@@ -9,7 +9,7 @@ what was left out, what was added.  Line breaks and comment marks do not count.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
@@ -19,10 +19,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents
+from tillroll.llm.common import documents, map_texts
 from tillroll.llm.license_texts import NOTICES
 
-SPEAKS_OF_LICENSING = r"(?i)licen[sc]e|permission|redistribution|all rights reserved"
+SPEAKS_OF_LICENSING = re.compile(r"(?i)licen[sc]e|permission|redistribution|all rights reserved")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 # Candidates whose words are compared, and the largest share of a notice's words that may differ.
 CONFIRMED = 3
@@ -105,30 +105,39 @@ def notices_in(text: str) -> Iterator[tuple[int, str, str | None, float, list[st
         starts.append(len(words))
     done = 0
     for number, line in enumerate(lines):
-        if starts[number + 1] <= done or not re.search(SPEAKS_OF_LICENSING, line):
-            continue
-        name, saved, differences, a, b = identify(words, done, max(done, starts[number]), starts[number + 1])
-        top, end = number, number + 1
-        if name is not None:
-            top, end, done = bisect_left(starts, a + 1) - 1, bisect_left(starts, b), b
-        yield top, "\n".join(lines[top:end]), name, saved, differences, name is not None and not differences
+        mentions = [m.start() for m in SPEAKS_OF_LICENSING.finditer(line)] if starts[number + 1] > done else []
+        ends = [word.end() for word in WORD.finditer(line)] if mentions else []
+        named = not mentions or starts[number] < done
+        for mention in mentions:
+            word = starts[number] + bisect_right(ends, mention)
+            # A line may hold several notices, each after the end of the one before.
+            if word < done or word == len(words):
+                continue
+            name, saved, differences, a, b = identify(words, done, word, word + 1)
+            if name is not None:
+                top, end, done, named = bisect_left(starts, a + 1) - 1, bisect_left(starts, b), b, True
+                yield top, "\n".join(lines[top:end]), name, saved, differences, not differences
+        if not named:
+            yield number, line, None, 0.0, [], False
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"]) for found in notices_in(text)]
-        yield pd.DataFrame(rows, columns=["doc_id", "line", "notice", "license", "saved", "differences", "exact"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=["doc_id", "line", "notice", "license", "saved", "differences", "exact"])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """Every license notice in ``docs``, and every other line that speaks of licensing.
 
-    ``notice`` has all lines of a notice, ``line`` is its first.  ``license`` is null where no known notice fits.  ``saved`` is the share of the
-    compressed size that the notice saves, ``differences`` lists wording changes.
+    ``notice`` has all lines of a notice, ``line`` is its first; a line with several
+    notices gives a row for each.  ``license`` is null where no known notice fits.
+    ``saved`` is the share of the compressed size that the notice saves, ``differences`` lists wording changes.
     Documents without such lines, and null texts, give no rows; repeated rows give
     their rows each.
     """
-    return docs.select("doc_id", "text").filter(F.col("text").rlike(SPEAKS_OF_LICENSING)).mapInPandas(_scan, SCHEMA)
+    mentioned = docs.select("doc_id", "text").filter(F.col("text").rlike(SPEAKS_OF_LICENSING.pattern))
+    return map_texts(mentioned, _scan, SCHEMA)
 
 
 def run_license_notices(spark: SparkSession, root: str) -> DataFrame:

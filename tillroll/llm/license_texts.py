@@ -57,3 +57,16 @@ OR OTHER DEALINGS IN THE SOFTWARE."""],
     "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""],
 }
+
+# How the full texts begin; some licenses are named by these words alone.
+_VERBATIM = "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
+NOTICES["GPL-3.0"].append(f"""GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation,
+Inc. <https://fsf.org/> {_VERBATIM}""")
+NOTICES["GPL-2.0"].append(f"""GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation,
+Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA {_VERBATIM}""")
+NOTICES["Apache-2.0"].append("""Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR
+USE, REPRODUCTION, AND DISTRIBUTION""")
+for _name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"):
+    NOTICES[_name].append(f"Distributed under the {_name.replace('BSD-', 'BSD ')} License.")
+for _name, _notices in NOTICES.items():
+    _notices.append(f"SPDX-License-Identifier: {_name}")

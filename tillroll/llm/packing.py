@@ -11,87 +11,34 @@ their best packings between epochs.
 
 from __future__ import annotations
 
-import base64
-import os
 import random
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, parts_for, saved
+from tillroll.llm.byte_tokens import byte_vocabulary, default_ranks
+from tillroll.llm.common import documents, map_texts, parts_for, saved
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-# The vocabulary's one special token; it is cut out of a text before the rest is split.
-SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 BLOCK_PIECES = 4096
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 8
 POPULATION = 4
-# Words kept with their ids in each Python worker: the first ones met, so the common ones.
-CACHED_WORDS = 500_000
-# The split that byte-level BPE makes before merging; no merge crosses it.
-PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space that the split may not part before its last space.
-_LOOSE_SPACE = re.compile(r" (?:\s|$)")
-
-
-class _SpacedWords(dict):
-    """Token ids, as little-endian 32-bit integers, of words with a space before them."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        with open(path, "rb") as ranks:
-            pairs = (line.split() for line in ranks)
-            merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._encoding = tiktoken.Encoding("documents", pat_str=PRETOKENS, mergeable_ranks=merges, special_tokens={})
-
-    def encode(self, text: str) -> bytes:
-        return array("I", self._encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-
-_WORDS: dict[str, _SpacedWords] = {}
-
-
-def token_bytes(text: str, tokenizer: str) -> bytes:
-    """The text's token ids as little-endian 32-bit integers.
-
-    A space before another character always starts a new token, so such texts are
-    encoded word by word and every common word only once.  ``<|endoftext|>`` in a text
-    is the special token of that name, and the text on either side is encoded alone.
-    """
-    if SPECIAL in text:
-        return SPECIAL_ID.to_bytes(4, "little").join([token_bytes(part, tokenizer) for part in text.split(SPECIAL)])
-    if tokenizer not in _WORDS:
-        _WORDS[tokenizer] = _SpacedWords(tokenizer)
-    words = _WORDS[tokenizer]
-    if _LOOSE_SPACE.search(text):
-        return words.encode(text)
-    first, *rest = text.split(" ")
-    return words.encode(first) + b"".join([words[word] for word in rest])
-
 
 def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of every piece; a null text is empty."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = byte_vocabulary(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_bytes(text or "", tokenizer) + END_ID.to_bytes(4, "little")
+                ids = vocabulary.encode(text or "") + END_ID.to_bytes(4, "little")
                 n = len(ids) // 4
                 # The first piece takes what is over, so that all others are full.
                 ends = range((n - 1) % length + 1, n + 1, length)
@@ -99,9 +46,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
                 for piece, end in enumerate(ends):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
                     start = end
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_texts(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 Bins = list[list[int]]
@@ -245,11 +192,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE ranks in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack every row of ``docs`` into sequences of up to ``length`` tokens.
 
@@ -257,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     sequence_id, offset``.  A document is its token ids and an end id; a null text
     is empty and has only the end id.  Repeated rows are packed each.
     """
-    return pack_pieces(document_pieces(docs, tokenizer or default_tokenizer(), length), length)
+    return pack_pieces(document_pieces(docs, tokenizer or default_ranks(), length), length)
 
 
 def run_packing(spark: SparkSession, root: str) -> DataFrame:

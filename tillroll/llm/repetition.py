@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.common import documents
+from tillroll.llm.common import documents, map_texts
 from tillroll.llm.text_hashes import BASE, Texts, blocks, mixed, ngrams, repeated
 
 # Largest share of a text's word characters that may lie in repeated n-grams, by n.
@@ -111,7 +111,7 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     with over 30% repeated words; it is kept if it passes and stays within all limits.
     A null or empty text has no words and fails.  Repeated rows are judged alike.
     """
-    return docs.select("doc_id", "text").mapInPandas(_report, SCHEMA)
+    return map_texts(docs.select("doc_id", "text"), _report, SCHEMA)
 
 
 def run_repetition_rules(spark: SparkSession, root: str) -> DataFrame:
