@@ -8,6 +8,7 @@ the next stage's ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.common import documents, saved
 from tillroll.llm.mixing import mixed_documents
@@ -20,7 +21,8 @@ from tillroll.llm.toxicity import toxicity, train
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain does not reject."""
     chain = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity(docs, chain).filter("not rejected").select(docs.columns)
+    judged = toxicity(docs.select("text", F.struct("*").alias("row")), chain)
+    return judged.filter("not rejected").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``."""
+    """Apply all stages to the documents under ``sf_dir``.
+
+    Null texts count as empty and null sources as one source.  Repeated rows are copies
+    of each other, of which one stays.  An empty table gives an empty result.
+    """
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
