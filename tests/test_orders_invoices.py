@@ -85,10 +85,10 @@ def test_ties_toward_positive_infinity(spark):
 # Made up for the test: invoice numbers, clients and a stale invoice copy.
 @pytest.fixture()
 def invoice_data(spark):
-    inv = [("AB0000000001", "20/10/2021", "Acme", 3500.0), ("AB0000000002", None, "acme ", None),
-           ("AB0000000003", "2021-10-20", None, 1.0)]
-    copy = ("AB0000000001", "20/10/2021", "Old Name", 1.0)
-    lines = [(copy, "CB28", 1, 1.20), (copy, "CB28", 1, 1.20), (("AB0000000002", None, "acme ", None), "X", 2, None),
+    inv = [("AB0000000001", "07/02/2020", "Birch Ltd", 812.5), ("AB0000000002", None, "birch ltd ", None),
+           ("AB0000000003", "2020-02-07", None, 1.0)]
+    copy = ("AB0000000001", "07/02/2020", "Old Name", 1.0)
+    lines = [(copy, "QX71", 1, 1.20), (copy, "QX71", 1, 1.20), (("AB0000000002", None, "birch ltd ", None), "X", 2, None),
              (("ZZ0000000009", None, None, None), "Y", 1, 1.0), (None, "Z", 1, 1.0),
              (("AB0000000003", None, None, None), "W", -1, 2.0)]
     return (spark.createDataFrame(inv, schemas.INVOICE), spark.createDataFrame(lines, schemas.INVOICE_LINE))
@@ -109,14 +109,14 @@ def test_invoice_records(spark, invoice_data):
     for r in rows:
         assert r["invoice"] == r["product_billingSchema"]
         assert r["product"] is not None
-    assert tuple(rows[0]["product"]) == ("CB28", 1, 1.2)
+    assert tuple(rows[0]["product"]) == ("QX71", 1, 1.2)
     assert rows[4]["invoice"] is None
 
 
 def test_client_totals_use_invoice_table(spark, invoice_data):
     inv, lines = invoice_data
     got = {r["clientName"]: (r["line_count"], r["revenue"], r["taxes"]) for r in invoice_client_taxes(lines, inv).collect()}
-    assert got == {"Acme": (2, 2.4, 42.0), "acme ": (1, None, None), None: (1, -2.0, -35.0)}
+    assert got == {"Birch Ltd": (2, 2.4, 42.0), "birch ltd ": (1, None, None), None: (1, -2.0, -35.0)}
 
 
 def test_line_numbers_across_blocks(spark):

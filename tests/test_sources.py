@@ -19,10 +19,10 @@ def test_token_count_of_text_files(spark, scratch):
 
 
 def test_local_values_doubled(spark):
-    df = from_values(spark, [34, 56, 89, 209, 30])
+    df = from_values(spark, [7, 11, 13, 400])
     doubled = sorted(r[0] for r in df.select((F.col("value") * 2).alias("v")).collect())
-    assert doubled == [60, 68, 112, 178, 418]
-    names = to_value_column(from_values(spark, ["Daniel", "Amelia"]).toDF("name"))
+    assert doubled == [14, 22, 26, 800]
+    names = to_value_column(from_values(spark, ["Ida", "Noor"]).toDF("name"))
     assert names.columns == ["value"]
 
 
