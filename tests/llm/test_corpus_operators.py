@@ -273,6 +273,27 @@ def test_backoff_scores(spark, nothing, order):
     assert backoff_scores.backoff_scores(nothing).count() == 0
 
 
+def test_ngrams_travel_packed_and_once_per_group():
+    rng = random.Random(4)
+    texts = [words(rng, 400, 3000).encode() for _ in range(500)]
+    grams, counts = backoff_scores.group_counts(texts, 3)
+    assert counts.sum() == 500 * (400 + 399 + 398) and (np.diff(grams) > 0).all()
+    rows = list(backoff_scores.asked(texts, 3, 7))
+    assert sum(len(steps) + len(counts) for _, _, steps, counts in rows) < 7 * len(grams)
+    sent = [np.cumsum(backoff_scores.unpack(steps, n), dtype=np.uint64) for _, n, steps, _ in rows]
+    assert (np.concatenate(sent) == grams).all()
+    assert (np.concatenate([backoff_scores.unpack(packed, n) for _, n, _, packed in rows]) == counts).all()
+
+
+def test_backoff_scores_of_many_groups_equal_those_of_one(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, words(rng, 60, 30)) for i in range(200)], "doc_id long, text string")
+    one = {tuple(r) for r in backoff_scores.backoff_scores(docs).collect()}
+    monkeypatch.setattr(backoff_scores, "GROUP_BYTES", 4000)
+    monkeypatch.setattr(backoff_scores, "RANGE_GRAMS", 3000)
+    assert {tuple(r) for r in backoff_scores.backoff_scores(docs).collect()} == one
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     """Made-up texts in which a few insults mark the toxic ones."""
     rng = random.Random(8)
