@@ -27,6 +27,15 @@ def test_companions_of_large_orders_equal_brute_force(spark):
     assert {tuple(r) for r in out} == expected and len(out) == len(expected)
 
 
+def test_companions_are_paired_in_more_parts_the_more_lines_there_are(spark, monkeypatch):
+    monkeypatch.setattr(trends, "PART_LINES", 10)
+    lines = spark.createDataFrame([(i // 4, i % 7, 1.0) for i in range(1000)], LINE)
+    out = trends.product_companions(lines)
+    # Lines, both sides of the pairs, and the pairs.
+    assert out._jdf.queryExecution().executedPlan().toString().count(", 100), REPARTITION_BY_NUM") >= 4
+    assert out.where("rank = 1").count() == 7
+
+
 def test_cohorts_add_up_to_all_customers(spark, data_root):
     orders = spark.read.parquet(f"{data_root}/sf0.01/order_header.parquet")
     out = trends.run_customer_cohort_revenue(spark, f"{data_root}/sf0.01")

@@ -12,6 +12,8 @@ from tillroll.sources import tables
 COMPANIONS = 5
 # Products of one order that a task pairs with as many others at a time.
 ORDER_BLOCK = 256
+# Lines whose products one task pairs, so that a task needs the same memory however many lines there are.
+PART_LINES = 250_000
 # The date that stands for an unknown day.
 PLACEHOLDER_DATE = "1900-01-01"
 
@@ -63,7 +65,9 @@ def product_companions(lines: DataFrame, companions: int = COMPANIONS, block: in
     blocks is a join key of its own.  Orders of many thousands of products are thus
     paired by many tasks.  Each pair is counted once and then read both ways.
     """
-    bought = lines.where("OrderId is not null and ProductId is not null").select("OrderId", "ProductId").distinct()
+    used = lines.where("OrderId is not null and ProductId is not null").select("OrderId", "ProductId")
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-used.count() // PART_LINES))
+    bought = used.repartition(parts, "OrderId", "ProductId").distinct()
     sizes = bought.groupBy("OrderId").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
     dealt = bought.join(sizes, "OrderId", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("ProductId"), "blocks").cast("int"))
@@ -71,9 +75,11 @@ def product_companions(lines: DataFrame, companions: int = COMPANIONS, block: in
                         F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
     right = dealt.select("OrderId", F.col("ProductId").alias("b"), F.col("own").alias("j"),
                          F.explode(F.sequence(F.lit(0), "own")).alias("i"))
+    blocks = ["OrderId", "i", "j"]
     pairs = (
-        left.join(right, ["OrderId", "i", "j"]).where("i < j or a < b")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("orders_together"))
+        left.repartition(parts, *blocks).join(right.repartition(parts, *blocks), blocks).where("i < j or a < b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).repartition(parts, "a", "b")
+        .groupBy("a", "b").agg(F.count("*").alias("orders_together"))
     )
     both_ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")
     best_first = Window.partitionBy("ProductId").orderBy(F.desc("orders_together"), "companion_id")
