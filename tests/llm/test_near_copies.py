@@ -1,8 +1,22 @@
 """Near-copies among many texts on one template, made up for the test."""
 
+import tracemalloc
+
+import pandas as pd
+
 from tillroll.llm import near_copies
 
 
+def test_a_comparison_holds_few_texts_twice():
+    texts = pd.Series([f"{i} " + "word " * 20_000 for i in range(300)])
+    tracemalloc.start()
+    assert (near_copies._similarity(texts, texts) == 1).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The texts of both sides have 60 MB; a second copy of all of them would not fit.
+    assert peak < 100 << 20, peak
+
+
 def test_links_among_many_texts_on_one_template(spark):
     """All texts are a little less alike than near-copies, but each of the last ones has one partner."""
     template = [f"t{i}" for i in range(200)]

@@ -21,11 +21,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, saved
-from tillroll.llm.text_hashes import BASE, Texts, blocks, mixed, ngrams, repeated
+from tillroll.llm.common import documents, saved, stretches
+from tillroll.llm.text_hashes import BASE, BLOCK_BYTES, Texts, mixed, ngrams, repeated
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -90,16 +92,22 @@ def signatures(texts: Sequence[bytes], coordinates: int) -> tuple[np.ndarray, np
     return found, weight > 0
 
 
-def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Some rows at a time and their texts, so that few texts are held twice."""
+    for batch in batches:
+        for first, last in stretches(pc.binary_length(batch["text"]).to_pylist(), BLOCK_BYTES):
+            rows = batch.slice(first, last - first)
+            yield rows, rows["text"].cast(pa.binary()).to_pylist()
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = np.random.default_rng(7).integers(1, 1 << 63, BAND_ROWS).astype(np.uint64) | np.uint64(1)
     band_seed = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
-    for batch in batches:
-        texts = [t.encode() for t in batch["text"]]
-        for first, last in blocks(texts):
-            found, filled = signatures(texts[first:last], BANDS * BAND_ROWS)
-            keys = mixed((found.reshape(-1, BANDS, BAND_ROWS) * weights).sum(axis=2, dtype=np.uint64) ^ band_seed)[filled]
-            node = batch["node"].to_numpy()[first:last][filled]
-            yield pd.DataFrame({"band": keys.reshape(-1).view(np.int64), "node": np.repeat(node, BANDS)})
+    for rows, texts in _blocks(batches):
+        found, filled = signatures(texts, BANDS * BAND_ROWS)
+        keys = mixed((found.reshape(-1, BANDS, BAND_ROWS) * weights).sum(axis=2, dtype=np.uint64) ^ band_seed)[filled]
+        node = rows["node"].to_numpy()[filled]
+        yield pa.RecordBatch.from_pydict({"band": keys.reshape(-1).view(np.int64), "node": np.repeat(node, BANDS)})
 
 
 def similarities(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
@@ -114,9 +122,10 @@ def similarities(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
 
 
 def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    a, b = [t.encode() for t in left], [t.encode() for t in right]
-    out = [similarities(a[i:j], b[i:j]) for i, j in blocks([x + y for x, y in zip(a, b)])]
-    return pd.Series(np.concatenate(out) if out else np.zeros(0))
+    out = [np.zeros(0)]
+    for first, last in stretches((len(a) + len(b) for a, b in zip(left, right)), BLOCK_BYTES):
+        out.append(similarities([t.encode() for t in left.iloc[first:last]], [t.encode() for t in right.iloc[first:last]]))
+    return pd.Series(np.concatenate(out))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -183,17 +192,14 @@ def _small_band_pairs(classed: DataFrame) -> DataFrame:
     )
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = [t.encode() for t in batch["text"]]
-        for first, last in blocks(texts):
-            cell, owner = cells(texts[first:last])
-            rows = batch.iloc[first:last]
-            size = np.bincount(owner, minlength=last - first)
-            yield pd.DataFrame({
-                "cell": cell.view(np.int64), "node": rows["node"].to_numpy()[owner],
-                "root": rows["root"].to_numpy()[owner], "size": size[owner],
-            })
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in _blocks(batches):
+        cell, owner = cells(texts)
+        size = np.bincount(owner, minlength=len(texts))
+        yield pa.RecordBatch.from_pydict({
+            "cell": cell.view(np.int64), "node": rows["node"].to_numpy()[owner],
+            "root": rows["root"].to_numpy()[owner], "size": size[owner],
+        })
 
 
 def rare_cell_pairs(texts: DataFrame) -> DataFrame:
@@ -204,7 +210,7 @@ def rare_cell_pairs(texts: DataFrame) -> DataFrame:
     common then has at least as many cells from it on in both texts.  So it is among
     the first cells of both, and only these are joined.
     """
-    rows = saved(texts.mapInPandas(_cells, "cell long, node long, root long, size long"), "copy-cells")
+    rows = saved(texts.mapInArrow(_cells, "cell long, node long, root long, size long"), "copy-cells")
     by_root = rows.groupBy("cell", "root").agg(F.count("*").alias("n"))
     spread = by_root.groupBy("cell").agg(
         F.sum("n").alias("n"), F.max_by("root", "n").alias("main"), (F.count("*") > 1).alias("mixed"),
@@ -258,7 +264,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text").filter("text is not null").withColumn("node", text_node())
     nodes = saved(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "copy-nodes")
-    bands = saved(rows.select("node", "text").mapInPandas(_bands, "band long, node long"), "copy-bands")
+    bands = saved(rows.select("node", "text").mapInArrow(_bands, "band long, node long"), "copy-bands")
     shared = (
         bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"))
         .filter("first != last").select("band", "first", "n")
