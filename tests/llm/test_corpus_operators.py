@@ -173,6 +173,16 @@ def test_repeated_passages(docs, rows, nothing, spark):
     assert repeated_passages.deduplicated(docs).columns == docs.columns
 
 
+def test_repeats_are_cut_once_and_at_whole_characters(spark):
+    shared = "é" * 20 + "".join(f"passage {i} " for i in range(20))
+    # The second text repeats the first but for half of its first character: é is C3 A9 and © is C2 A9.
+    docs = spark.createDataFrame([(1, "©" + shared + "one"), (2, "é" + shared + "two"), (3, None)], "doc_id long, text string")
+    found = repeated_passages.deduplicated(docs)
+    # Every further Python step would keep its own worker for each running task.
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "©" + shared + "one", 2: "two", 3: None}
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 3000])
 def test_repeats_across_shards(monkeypatch, shard_bytes):
     """One anchor's passages spread over many shards, with periodic texts."""

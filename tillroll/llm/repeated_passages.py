@@ -250,8 +250,14 @@ def _cut(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
             kept.append(data[at:begin])
             removed += last - begin
             at = end = last
-        rows.append((len(data), removed, runs, b"".join([*kept, data[at:]])))
-    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        rows.append((removed, runs, b"".join([*kept, data[at:]])))
+    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
+
+
+def _cut_to_characters(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+    """Like :func:`_cut`, but of a character that a cut divides, nothing stays."""
+    cut = _cut(text, firsts, lasts)
+    return cut.assign(kept=[kept.decode(errors="ignore").encode() for kept in cut["kept"]])
 
 
 def _row_key() -> Column:
@@ -269,13 +275,14 @@ def _later_copies(docs: DataFrame) -> DataFrame:
     return later.select("place.row_key", F.lit(0).cast("long").alias("first"), "last").distinct()
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Every ``row`` of ``docs``, as a struct, with ``n_bytes, n_removed, n_spans`` and the bytes ``kept``.
 
     Texts count as UTF-8 and a null one as empty; matches never cross documents.
     Repeated rows (the same id and text) are one document and get the same result.
     Different texts under one id come in the order of a hash.  Null ids come first.
-    ``kept`` may end or start inside a character where a repeat does.
+    ``kept`` may end or start inside a character where a repeat does; with
+    ``whole_characters`` what is left of such a character goes too.
     """
     rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key")).filter("row_key is not null")
     found = docs.select(_row_key().alias("row_key"), "text").filter(F.octet_length("text") >= SPAN).mapInPandas(
@@ -295,10 +302,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .mapInPandas(_shards, "row_key long, first long, last long").unionByName(copies)
         .groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+    # Spark would cut every text again for each filter on the results of a deterministic function.
+    cut = F.pandas_udf(
+        _cut_to_characters if whole_characters else _cut, "n_removed long, n_spans long, kept binary"
+    ).asNondeterministic()
+    # Texts without repeats stay as they are and need not go to Python.
+    repeats = F.when(F.col("spans").isNotNull(), F.col("row.text"))
+    text = F.coalesce("row.text", F.lit(""))
     return (
         rows.join(spans, "row_key", "left")
-        .select("row", cut("row.text", "spans.first", "spans.last").alias("cut")).select("row", "cut.*")
+        .select("row", "spans", cut(repeats, "spans.first", "spans.last").alias("cut"))
+        .select(
+            "row", F.octet_length(text).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
+            F.when(F.col("spans").isNull(), text.cast("binary")).otherwise(F.col("cut.kept")).alias("kept"),
+        )
     )
 
 
@@ -314,9 +331,8 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 
     Of a character that a cut divides, nothing stays.
     """
-    cut = without_repeats(docs)
-    whole_characters = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode(errors="ignore")), "string")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(whole_characters("kept"))
+    cut = without_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     rest = cut.filter("n_removed = 0 or n_removed < n_bytes").select("row", text.alias("rest"))
     columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("rest")}
     if "n_chars" in columns:
